@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -50,7 +51,7 @@ def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    if hasattr(a, "date") and hasattr(b, "date") and not isinstance(a, type(b)):
+    if isinstance(a, datetime.date) and isinstance(b, datetime.date) and type(a) is not type(b):
         return str(a)[:10] == str(b)[:10]
     return a == b
 
