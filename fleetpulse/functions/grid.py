@@ -86,3 +86,15 @@ def hour_in_range(ts: Column, hours: tuple[int, int]) -> Column:
     """
     lo, hi = min(hours), max(hours)
     return F.hour(ts).between(F.lit(int(lo)), F.lit(int(hi)))
+
+
+def snap_index_by_size(coordinate: Column, cell_size_mdeg: Column) -> Column:
+    """:func:`snap_index` with the cell size taken from a column, for size sweeps."""
+    size = cell_size_mdeg.cast("double") / F.lit(1000.0)
+    return F.when(is_finite(coordinate), F.rint(coordinate / size)).try_cast("long")
+
+
+def fan_out_sizes(df: DataFrame, sizes) -> DataFrame:
+    """One copy of each row per cell size, in column ``cell_size_mdeg``."""
+    sizes = [int(cell_size_degrees(s) * 1000) for s in sizes]
+    return df.withColumn("cell_size_mdeg", F.explode(F.array(*[F.lit(s) for s in sizes])))

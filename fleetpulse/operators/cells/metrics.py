@@ -22,8 +22,10 @@ from fleetpulse.functions.grid import (
     cell_bounds_columns,
     cell_centre_columns,
     cell_size_degrees,
+    fan_out_sizes,
     hour_in_range,
     snap_index,
+    snap_index_by_size,
     with_cell,
 )
 from fleetpulse.functions.money import from_micro, micro_units
@@ -341,34 +343,39 @@ def distinct_cells(rides: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE) -> Data
     return numbered.select(*CELL_KEYS, *cell_centre_columns(cell_size_mdeg), "cell_id")
 
 
-def cell_metrics_size_sweep(rides: DataFrame, sizes: Iterable[int] = range(1, 11), hours=DEFAULT_HOURS) -> DataFrame:
-    """Wide ride metrics and revenue rank at several cell sizes in one pass.
+def cell_metrics_size_sweep_wide(
+    rides: DataFrame, sizes: Iterable[int] = range(1, 11), hours=DEFAULT_HOURS
+) -> DataFrame:
+    """Wide ride metrics per ``(cell_size_mdeg, cell)`` for several sizes in one pass.
 
     Rides are filtered and de-duplicated once; each kept ride then fans out to
     one row per size before the partial aggregation, so the extra work stays
-    map-side.
+    map-side and the shuffles carry per-cell partial sums only.
     """
-    sizes = [int(s) for s in sizes]
     kept = distinct_rides(
         rides,
         ["ride_charge_in_dollars", "ride_distance_in_miles", "ride_start_latitude", "ride_start_longitude", RIDE_START],
         where=ride_filter(100.0, hours),
     )
-    fanned = kept.withColumn("cell_size_mdeg", F.explode(F.array(*[F.lit(s) for s in sizes])))
-    size_deg = F.col("cell_size_mdeg") / F.lit(1000.0)
-
-    def snap(c: str):
-        return F.when(F.abs(F.col(c)) < F.lit(float("inf")), F.rint(F.col(c) / size_deg)).try_cast("long")
-
-    fanned = fanned.select(
+    fanned = fan_out_sizes(kept, sizes).select(
         "cell_size_mdeg",
-        snap("ride_start_latitude").alias("lat_idx"),
-        snap("ride_start_longitude").alias("lon_idx"),
+        snap_index_by_size(F.col("ride_start_latitude"), F.col("cell_size_mdeg")).alias("lat_idx"),
+        snap_index_by_size(F.col("ride_start_longitude"), F.col("cell_size_mdeg")).alias("lon_idx"),
         F.to_date(RIDE_START).alias("date"),
         F.col("ride_distance_in_miles").alias("distance"),
         F.col("ride_charge_in_dollars").alias("charge"),
     )
-    wide = agg_cell_rides(agg_cell_day_rides(fanned, ["cell_size_mdeg"]), ["cell_size_mdeg"])
+    return agg_cell_rides(agg_cell_day_rides(fanned, ["cell_size_mdeg"]), ["cell_size_mdeg"])
+
+
+def cell_metrics_size_sweep(rides: DataFrame, sizes: Iterable[int] = range(1, 11), hours=DEFAULT_HOURS) -> DataFrame:
+    """Wide ride metrics and revenue rank at several cell sizes in one pass.
+
+    Ranks restart at 1 for each size; each window partition holds the cells of
+    one size, which the grid bounds.
+    """
+    wide = cell_metrics_size_sweep_wide(rides, sizes, hours)
+    size_deg = F.col("cell_size_mdeg") / F.lit(1000.0)
     rank = F.row_number().over(Window.partitionBy("cell_size_mdeg").orderBy(*rank_order("mean_daily_revenue")))
     return wide.select(
         F.col("cell_size_mdeg").cast("int").alias("cell_size_mdeg"),
@@ -391,6 +398,12 @@ def _sum_days(days: DataFrame, keys: list[str]) -> DataFrame:
     return agg.withColumn("revenue", _revenue("revenue_micro", "charged", "rides"))
 
 
+def cell_values_by_size(rides: DataFrame, sizes: Iterable[int] = range(1, 11), hours=DEFAULT_HOURS) -> DataFrame:
+    """Mean daily revenue per ``(cell_size_mdeg, cell)`` for several sizes in one pass."""
+    sweep = cell_metrics_size_sweep_wide(rides, sizes, hours)
+    return sweep.select("cell_size_mdeg", *CELL_KEYS, F.col("mean_daily_revenue").alias("value"))
+
+
 def cell_hour_profile(rides: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE) -> DataFrame:
     """Rides and revenue per start cell and hour of day."""
     days = agg_cell_day_rides(kept_rides(rides, cell_size_mdeg, hours=None), ["hour"])

@@ -1 +1,3 @@
-"""technicians operators."""
+"""Technician scores, workload and scorecards."""
+
+from fleetpulse.operators.technicians.scores import *

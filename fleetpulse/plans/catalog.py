@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.plans import grid
+from fleetpulse.plans import grid, technicians
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "ranked_cells": grid.ranked_cells,
@@ -22,6 +22,20 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "cell_metrics_size_sweep": grid.cell_metrics_size_sweep,
     "cell_hour_profile": grid.cell_hour_profile,
     "cell_revenue_by_vehicle_type": grid.cell_revenue_by_vehicle_type,
+    "technician_scores": technicians.technician_scores,
+    "rebalance_moves": technicians.rebalance_moves,
+    "technician_scores_min_moves": technicians.technician_scores_min_moves,
+    "technician_scores_by_size": technicians.technician_scores_by_size,
+    "technician_daily_scores": technicians.technician_daily_scores,
+    "rebalance_flows": technicians.rebalance_flows,
+    "technician_day_actions": technicians.technician_day_actions,
+    "technician_workload": technicians.technician_workload,
+    "technician_workload_min_days": technicians.technician_workload_min_days,
+    "technician_metrics": technicians.technician_metrics,
+    "technician_table": technicians.technician_table,
+    "technician_table_sorted": technicians.technician_table_sorted,
+    "action_duration": technicians.action_duration,
+    "rebalance_followup_rides": technicians.rebalance_followup_rides,
 }
 
 
