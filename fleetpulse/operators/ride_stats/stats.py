@@ -125,8 +125,9 @@ def _zero_filled(counts: DataFrame, bins: Column) -> DataFrame:
     not by the number of rides.
     """
     grid = counts.select(GROUP).distinct().select(GROUP, F.explode(bins).alias("bin"))
-    joined = grid.join(counts, grid[GROUP].eqNullSafe(counts[GROUP]) & (grid["bin"] == counts["bin"]), "left")
-    return joined.select(grid[GROUP], grid["bin"], F.coalesce(counts["n"], F.lit(0)).alias("n"))
+    found = counts.select(F.col(GROUP).alias("_group"), F.col("bin").alias("_bin"), "n")
+    joined = grid.join(found, F.col(GROUP).eqNullSafe(F.col("_group")) & (F.col("bin") == F.col("_bin")), "left")
+    return joined.select(GROUP, "bin", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
 
 
 def stack_histogram(hist: DataFrame) -> DataFrame:

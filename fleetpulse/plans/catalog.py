@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.plans import grid, technicians
+from fleetpulse.plans import grid, ride_stats, technicians
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "ranked_cells": grid.ranked_cells,
@@ -36,6 +36,18 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "technician_table_sorted": technicians.technician_table_sorted,
     "action_duration": technicians.action_duration,
     "rebalance_followup_rides": technicians.rebalance_followup_rides,
+    "price_points": ride_stats.price_points,
+    "price_fit": ride_stats.price_fit,
+    "price_trend": ride_stats.price_trend,
+    "histogram_hour": ride_stats.histogram_hour,
+    "histogram_day_of_week": ride_stats.histogram_day_of_week,
+    "histogram_distance": ride_stats.histogram_distance,
+    "histogram_charge": ride_stats.histogram_charge,
+    "histogram_log10_distance": ride_stats.histogram_log10_distance,
+    "histogram_log10_charge": ride_stats.histogram_log10_charge,
+    "histogram_date": ride_stats.histogram_date,
+    "histogram_stacked": ride_stats.histogram_stacked,
+    "approx_ride_quantiles": ride_stats.approx_ride_quantiles,
 }
 
 
