@@ -1 +1,3 @@
-"""quality operators."""
+"""Curation of raw exports and data-quality reports."""
+
+from fleetpulse.operators.quality.ingest import *

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.plans import grid, ride_stats, technicians
+from fleetpulse.plans import grid, quality, ride_stats, technicians
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "ranked_cells": grid.ranked_cells,
@@ -48,6 +48,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "histogram_date": ride_stats.histogram_date,
     "histogram_stacked": ride_stats.histogram_stacked,
     "approx_ride_quantiles": ride_stats.approx_ride_quantiles,
+    "ingest_rides": quality.ingest_rides,
+    "ingest_technician_actions": quality.ingest_technician_actions,
+    "ingest_vehicles": quality.ingest_vehicles,
+    "ingest_customers": quality.ingest_customers,
+    "ingest_work_orders": quality.ingest_work_orders,
+    "load_data_dictionary": quality.load_data_dictionary,
+    "dictionary_conformance": quality.dictionary_conformance,
+    "orphan_vehicle_references": quality.orphan_vehicle_references,
+    "quarantine_summary": quality.quarantine_summary,
 }
 
 
