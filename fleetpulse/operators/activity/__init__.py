@@ -1 +1,3 @@
-"""activity operators."""
+"""Activity reports per vehicle, day and rider, and approximate counts."""
+
+from fleetpulse.operators.activity.reports import *

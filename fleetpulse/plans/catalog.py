@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.plans import grid, quality, ride_stats, technicians
+from fleetpulse.plans import activity, grid, quality, ride_stats, technicians
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "ranked_cells": grid.ranked_cells,
@@ -57,6 +57,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "dictionary_conformance": quality.dictionary_conformance,
     "orphan_vehicle_references": quality.orphan_vehicle_references,
     "quarantine_summary": quality.quarantine_summary,
+    "vehicle_activity": activity.vehicle_activity,
+    "daily_fleet_summary": activity.daily_fleet_summary,
+    "work_orders_daily": activity.work_orders_daily,
+    "customer_ride_summary": activity.customer_ride_summary,
+    "work_order_outliers": activity.work_order_outliers,
+    "approx_cell_distinct_riders": activity.approx_cell_distinct_riders,
+    "approx_daily_distinct_vehicles": activity.approx_daily_distinct_vehicles,
 }
 
 
