@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.plans import activity, grid, quality, ride_stats, technicians
+from fleetpulse.plans import activity, grid, merges, quality, ride_stats, technicians
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "ranked_cells": grid.ranked_cells,
@@ -64,6 +64,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "work_order_outliers": activity.work_order_outliers,
     "approx_cell_distinct_riders": activity.approx_cell_distinct_riders,
     "approx_daily_distinct_vehicles": activity.approx_daily_distinct_vehicles,
+    "upsert_rides": merges.upsert_rides,
+    "upsert_technician_actions": merges.upsert_technician_actions,
 }
 
 
