@@ -1 +1,3 @@
-"""models operators."""
+"""Hotspot clustering, a charge model and a next-day demand forecast."""
+
+from fleetpulse.operators.models.learn import *

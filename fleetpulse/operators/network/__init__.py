@@ -1 +1,3 @@
-"""network operators."""
+"""Connected earning zones and ride-flow importance of grid cells."""
+
+from fleetpulse.operators.network.graphs import *

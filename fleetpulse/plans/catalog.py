@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.plans import activity, grid, merges, quality, ride_stats, technicians
+from fleetpulse.plans import activity, dashboard, grid, merges, models, network, quality, ride_stats, technicians
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "ranked_cells": grid.ranked_cells,
@@ -66,6 +66,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "approx_daily_distinct_vehicles": activity.approx_daily_distinct_vehicles,
     "upsert_rides": merges.upsert_rides,
     "upsert_technician_actions": merges.upsert_technician_actions,
+    "revenue_zones": network.revenue_zones,
+    "cell_flow_rank": network.cell_flow_rank,
+    "hotspot_clusters": models.hotspot_clusters,
+    "charge_model": models.charge_model,
+    "demand_forecast": models.demand_forecast,
+    "dashboard_refresh": dashboard.dashboard_refresh,
 }
 
 
