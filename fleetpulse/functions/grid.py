@@ -22,51 +22,66 @@ def cell_size_degrees(cell_size_mdeg: int) -> float:
     return int(cell_size_mdeg) / 1000
 
 
+def finite_sql(column: str) -> str:
+    """SQL test that a double column is finite (false for NaN and infinities, NULL for NULL)."""
+    return f"abs(`{column}`) < double('Infinity')"
+
+
 def is_finite(x: Column) -> Column:
-    """True for a finite double; NULL for NULL; false for NaN and infinities."""
+    """Column form of :func:`finite_sql`."""
     return F.abs(x) < F.lit(INFINITY)
 
 
-def snap_index(coordinate: Column, cell_size_mdeg: int) -> Column:
-    """Index of the nearest cell centre, rounding halves to even.
+def snap_sql(column: str, cell_size_mdeg: int) -> str:
+    """SQL for the index of the nearest cell centre, rounding halves to even.
 
     Divides by the size in degrees (never multiplies by its reciprocal, which
     could move exact ties) and rounds with ``rint``.
     """
-    size = cell_size_degrees(cell_size_mdeg)
-    return F.when(is_finite(coordinate), F.rint(coordinate / F.lit(size))).try_cast("long")
+    size = repr(cell_size_degrees(cell_size_mdeg))
+    return f"CASE WHEN {finite_sql(column)} THEN try_cast(rint(`{column}` / {size}D) AS BIGINT) END"
+
+
+def snap_index(column: str, cell_size_mdeg: int) -> Column:
+    """Cell index of a coordinate column; see :func:`snap_sql`."""
+    return F.expr(snap_sql(column, cell_size_mdeg))
 
 
 def cell_centre(index: Column, cell_size_mdeg: int) -> Column:
     return index * F.lit(cell_size_degrees(cell_size_mdeg))
 
 
+def cell_sql(lat: str, lon: str, cell_size_mdeg: int, prefix: str = "") -> list[str]:
+    """SQL select items for ``{prefix}lat_idx`` and ``{prefix}lon_idx``."""
+    return [
+        f"{snap_sql(lat, cell_size_mdeg)} AS `{prefix}lat_idx`",
+        f"{snap_sql(lon, cell_size_mdeg)} AS `{prefix}lon_idx`",
+    ]
+
+
 def with_cell(df: DataFrame, lat: str, lon: str, cell_size_mdeg: int, prefix: str = "") -> DataFrame:
     """Add ``{prefix}lat_idx`` and ``{prefix}lon_idx`` for a coordinate pair."""
-    return df.withColumns(
-        {
-            f"{prefix}lat_idx": snap_index(F.col(lat), cell_size_mdeg),
-            f"{prefix}lon_idx": snap_index(F.col(lon), cell_size_mdeg),
-        }
-    )
+    return df.selectExpr("*", *cell_sql(lat, lon, cell_size_mdeg, prefix))
+
+
+def centre_sql(cell_size_mdeg: int, prefix: str = "") -> list[str]:
+    size = repr(cell_size_degrees(cell_size_mdeg))
+    return [f"`{prefix}lat_idx` * {size}D AS `{prefix}lat`", f"`{prefix}lon_idx` * {size}D AS `{prefix}lon`"]
 
 
 def cell_centre_columns(cell_size_mdeg: int, prefix: str = "") -> list[Column]:
     """``lat`` and ``lon`` centre columns for the cell indexes in scope."""
-    return [
-        cell_centre(F.col(f"{prefix}lat_idx"), cell_size_mdeg).alias(f"{prefix}lat"),
-        cell_centre(F.col(f"{prefix}lon_idx"), cell_size_mdeg).alias(f"{prefix}lon"),
-    ]
+    return [F.expr(e) for e in centre_sql(cell_size_mdeg, prefix)]
 
 
 def cell_bounds_columns(cell_size_mdeg: int) -> list[Column]:
     """South, north, west and east edges around the ``lat``/``lon`` centre."""
-    half = F.lit(cell_size_degrees(cell_size_mdeg) / 2)
+    half = repr(cell_size_degrees(cell_size_mdeg) / 2)
     return [
-        (F.col("lat") - half).alias("south"),
-        (F.col("lat") + half).alias("north"),
-        (F.col("lon") - half).alias("west"),
-        (F.col("lon") + half).alias("east"),
+        F.expr(f"lat - {half}D AS south"),
+        F.expr(f"lat + {half}D AS north"),
+        F.expr(f"lon - {half}D AS west"),
+        F.expr(f"lon + {half}D AS east"),
     ]
 
 
@@ -79,19 +94,28 @@ def same_cell(left_prefix: str, right_prefix: str, left=None, right=None) -> Col
     ).eqNullSafe(rcol(f"{right_prefix}lon_idx"))
 
 
-def hour_in_range(ts: Column, hours: tuple[int, int]) -> Column:
-    """Start hour (0-23) within ``[min(hours), max(hours)]``, both ends included.
+def hour_range_sql(ts: str, hours: tuple[int, int]) -> str | None:
+    """SQL keeping start hours (0-23) within ``[min(hours), max(hours)]``, both ends included.
 
-    The pair is sorted first, so a range never wraps midnight.
+    The pair is sorted first, so a range never wraps midnight. None when the
+    range covers every hour of the day, so no filter is needed.
     """
+    lo, hi = int(min(hours)), int(max(hours))
+    if lo <= 0 and hi >= 23:
+        return None
+    return f"hour(`{ts}`) BETWEEN {lo} AND {hi}"
+
+
+def hour_in_range(ts: Column, hours: tuple[int, int]) -> Column:
+    """Column form of :func:`hour_range_sql` over a timestamp column."""
     lo, hi = min(hours), max(hours)
     return F.hour(ts).between(F.lit(int(lo)), F.lit(int(hi)))
 
 
-def snap_index_by_size(coordinate: Column, cell_size_mdeg: Column) -> Column:
-    """:func:`snap_index` with the cell size taken from a column, for size sweeps."""
-    size = cell_size_mdeg.cast("double") / F.lit(1000.0)
-    return F.when(is_finite(coordinate), F.rint(coordinate / size)).try_cast("long")
+def snap_by_size_sql(column: str, size_column: str = "cell_size_mdeg") -> str:
+    """:func:`snap_sql` with the cell size in millidegrees taken from a column, for size sweeps."""
+    size = f"(CAST(`{size_column}` AS DOUBLE) / 1000D)"
+    return f"CASE WHEN {finite_sql(column)} THEN try_cast(rint(`{column}` / {size}) AS BIGINT) END"
 
 
 def fan_out_sizes(df: DataFrame, sizes) -> DataFrame:

@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 MICRO = 1_000_000
 
 
+def micro_sql(column: str) -> str:
+    """SQL for a value in whole millionths (half to even); NULL for NULL, NaN or overflow."""
+    return f"try_cast(rint(`{column}` * 1000000D) AS BIGINT)"
+
+
 def micro_units(x: Column) -> Column:
     """Value in whole millionths (half to even); NULL for NULL, NaN or overflow."""
     return F.rint(x * F.lit(float(MICRO))).try_cast("long")

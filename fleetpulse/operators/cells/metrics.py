@@ -22,13 +22,15 @@ from fleetpulse.functions.grid import (
     cell_bounds_columns,
     cell_centre_columns,
     cell_size_degrees,
+    cell_sql,
+    centre_sql,
     fan_out_sizes,
     hour_in_range,
+    snap_by_size_sql,
     snap_index,
-    snap_index_by_size,
     with_cell,
 )
-from fleetpulse.functions.money import from_micro, micro_units
+from fleetpulse.functions.money import from_micro, micro_sql, micro_units
 from fleetpulse.functions.ranking import global_row_number
 from fleetpulse.functions.stats import one_decimal_text
 from fleetpulse.operators.prepare import (
@@ -91,23 +93,22 @@ def kept_rides(
         ["ride_charge_in_dollars", "ride_distance_in_miles", "ride_start_latitude", "ride_start_longitude", RIDE_START],
         where=ride_filter(max_miles, hours),
     )
-    return with_cell(rides, "ride_start_latitude", "ride_start_longitude", cell_size_mdeg).select(
-        "lat_idx",
-        "lon_idx",
-        F.to_date(RIDE_START).alias("date"),
-        F.hour(RIDE_START).alias("hour"),
-        F.col("ride_distance_in_miles").alias("distance"),
-        F.col("ride_charge_in_dollars").alias("charge"),
+    return rides.selectExpr(
+        *cell_sql("ride_start_latitude", "ride_start_longitude", cell_size_mdeg),
+        f"to_date({RIDE_START}) AS date",
+        f"hour({RIDE_START}) AS hour",
+        "ride_distance_in_miles AS distance",
+        "ride_charge_in_dollars AS charge",
     )
 
 
 def _ride_sums() -> list:
     """Per-group partial sums of rides, exact distance and exact revenue."""
     return [
-        F.count(F.lit(1)).alias("rides"),
-        F.sum(micro_units(F.col("distance"))).alias("distance_micro"),
-        F.count(micro_units(F.col("charge"))).alias("charged"),
-        F.sum(micro_units(F.col("charge"))).alias("revenue_micro"),
+        F.expr("count(1) AS rides"),
+        F.expr(f"sum({micro_sql('distance')}) AS distance_micro"),
+        F.expr(f"count({micro_sql('charge')}) AS charged"),
+        F.expr(f"sum({micro_sql('charge')}) AS revenue_micro"),
     ]
 
 
@@ -116,22 +117,27 @@ def agg_cell_day_rides(kept: DataFrame, extra_keys: Iterable[str] = ()) -> DataF
     return kept.groupBy(*extra_keys, *CELL_KEYS, "date").agg(*_ride_sums())
 
 
+def _revenue_sql(revenue_micro: str, charged: str, rides: str) -> str:
+    """SQL for revenue in dollars; NULL when any ride in the group lacks a charge."""
+    return f"CASE WHEN {charged} = {rides} THEN {revenue_micro} / 1000000D END"
+
+
 def _revenue(revenue_micro: str, charged: str, rides: str):
-    """Revenue in dollars; NULL when any ride in the group lacks a charge."""
-    return F.when(F.col(charged) == F.col(rides), from_micro(F.col(revenue_micro)))
+    """Column form of :func:`_revenue_sql`."""
+    return F.expr(_revenue_sql(revenue_micro, charged, rides))
 
 
 def cell_day_rides(rides: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE, hours=DEFAULT_HOURS) -> DataFrame:
     """Daily ride series per start cell."""
     days = agg_cell_day_rides(kept_rides(rides, cell_size_mdeg, hours))
-    return days.select(
+    return days.selectExpr(
         *CELL_KEYS,
-        *cell_centre_columns(cell_size_mdeg),
+        *centre_sql(cell_size_mdeg),
         "date",
         "rides",
-        (from_micro(F.col("distance_micro")) / F.col("rides")).alias("mean_distance"),
-        from_micro(F.col("distance_micro")).alias("total_distance"),
-        _revenue("revenue_micro", "charged", "rides").alias("revenue"),
+        "distance_micro / 1000000D / rides AS mean_distance",
+        "distance_micro / 1000000D AS total_distance",
+        f"{_revenue_sql('revenue_micro', 'charged', 'rides')} AS revenue",
     )
 
 
@@ -141,23 +147,23 @@ def agg_cell_rides(cell_days: DataFrame, extra_keys: Iterable[str] = ()) -> Data
     Mean Ride Distance is the unweighted mean of the daily mean distances.
     """
     agg = cell_days.groupBy(*extra_keys, *CELL_KEYS).agg(
-        F.count(F.lit(1)).alias("days"),
-        F.sum("rides").alias("total_ride_count"),
-        F.sum("distance_micro").alias("distance_micro"),
-        F.sum("charged").alias("charged"),
-        F.sum("revenue_micro").alias("revenue_micro"),
-        F.avg(from_micro(F.col("distance_micro")) / F.col("rides")).alias("mean_ride_distance"),
+        F.expr("count(1) AS days"),
+        F.expr("sum(rides) AS total_ride_count"),
+        F.expr("sum(distance_micro) AS distance_micro"),
+        F.expr("sum(charged) AS charged"),
+        F.expr("sum(revenue_micro) AS revenue_micro"),
+        F.expr("avg(distance_micro / 1000000D / rides) AS mean_ride_distance"),
     )
-    total_revenue = _revenue("revenue_micro", "charged", "total_ride_count")
-    return agg.select(
+    total_revenue = _revenue_sql("revenue_micro", "charged", "total_ride_count")
+    return agg.selectExpr(
         *extra_keys,
         *CELL_KEYS,
         "days",
-        (total_revenue / F.col("days")).alias("mean_daily_revenue"),
+        f"{total_revenue} / days AS mean_daily_revenue",
         "mean_ride_distance",
         "total_ride_count",
-        from_micro(F.col("distance_micro")).alias("total_ride_distance"),
-        total_revenue.alias("total_revenue"),
+        "distance_micro / 1000000D AS total_ride_distance",
+        f"{total_revenue} AS total_revenue",
     )
 
 
@@ -168,9 +174,7 @@ def cell_ride_metrics(rides: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE, hour
 
 def cell_values(rides: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE, hours=DEFAULT_HOURS) -> DataFrame:
     """Mean daily revenue per cell: the value technicians are scored against."""
-    return cell_ride_metrics(rides, cell_size_mdeg, hours).select(
-        *CELL_KEYS, F.col("mean_daily_revenue").alias("value")
-    )
+    return cell_ride_metrics(rides, cell_size_mdeg, hours).selectExpr(*CELL_KEYS, "mean_daily_revenue AS value")
 
 
 def rank_cells(cells: DataFrame) -> DataFrame:
@@ -181,18 +185,18 @@ def rank_cells(cells: DataFrame) -> DataFrame:
 def ranked_cells(rides: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE, hours=DEFAULT_HOURS) -> DataFrame:
     """Cells ranked by mean daily revenue, best first."""
     ranked = rank_cells(cell_values(rides, cell_size_mdeg, hours))
-    return ranked.select(*CELL_KEYS, *cell_centre_columns(cell_size_mdeg), "value", "cell_rank")
+    return ranked.selectExpr(*CELL_KEYS, *centre_sql(cell_size_mdeg), "value", "cell_rank")
 
 
 def busy_cells(rides: DataFrame, k: int = 3, cell_size_mdeg: int = DEFAULT_SIZE, hours=DEFAULT_HOURS) -> DataFrame:
     """Cells with at least ``k`` kept rides, five ride metrics side by side."""
-    cells = cell_ride_metrics(rides, cell_size_mdeg, hours).where(F.col("total_ride_count") >= F.lit(int(k)))
-    return cells.select(*CELL_KEYS, *cell_centre_columns(cell_size_mdeg), *RIDE_METRIC_COLUMNS.values())
+    cells = cell_ride_metrics(rides, cell_size_mdeg, hours).where(F.expr(f"total_ride_count >= {int(k)}"))
+    return cells.selectExpr(*CELL_KEYS, *centre_sql(cell_size_mdeg), *RIDE_METRIC_COLUMNS.values())
 
 
 def unpivot_cell_metrics(wide: DataFrame, columns: dict[str, str] = RIDE_METRIC_COLUMNS) -> DataFrame:
     """Ride metrics as ``(cell, variable, value)`` rows; NULL values are kept."""
-    renamed = wide.select(*CELL_KEYS, *[F.col(c).cast("double").alias(name) for name, c in columns.items()])
+    renamed = wide.selectExpr(*CELL_KEYS, *[f"CAST({c} AS DOUBLE) AS `{name}`" for name, c in columns.items()])
     return renamed.unpivot(CELL_KEYS, list(columns), "variable", "value")
 
 
@@ -201,17 +205,17 @@ def unpivot_cell_metrics(wide: DataFrame, columns: dict[str, str] = RIDE_METRIC_
 
 def cell_day_swaps(actions: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE) -> DataFrame:
     """Distinct completed battery swaps per pickup cell and completion date."""
-    swaps = distinct_actions(actions, completed_of_type("Battery Swap"))
-    swaps = with_cell(swaps, "technician_pickup_latitude", "technician_pickup_longitude", cell_size_mdeg)
-    return swaps.groupBy(*CELL_KEYS, F.to_date("technician_action_completed_at_local_time").alias("date")).agg(
-        F.count(F.lit(1)).alias("swaps")
+    swaps = distinct_actions(actions, completed_of_type("Battery Swap")).selectExpr(
+        *cell_sql("technician_pickup_latitude", "technician_pickup_longitude", cell_size_mdeg),
+        "to_date(technician_action_completed_at_local_time) AS date",
     )
+    return swaps.groupBy(*CELL_KEYS, "date").agg(F.expr("count(1) AS swaps"))
 
 
 def cell_swaps(actions: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE) -> DataFrame:
     """Mean swaps per active swap day, per pickup cell."""
     days = cell_day_swaps(actions, cell_size_mdeg)
-    return days.groupBy(*CELL_KEYS).agg((F.sum("swaps") / F.count(F.lit(1))).alias("value"))
+    return days.groupBy(*CELL_KEYS).agg(F.expr("sum(swaps) / count(1) AS value"))
 
 
 # ---------------------------------------------------------------- long table and map
@@ -234,17 +238,15 @@ def cell_metric(
     if metric not in RIDE_METRIC_COLUMNS:
         raise ValueError(f"unknown cell metric {metric!r}; expected one of {CELL_METRICS}")
     wide = cell_ride_metrics(rides, cell_size_mdeg, hours)
-    return wide.select(*CELL_KEYS, F.col(RIDE_METRIC_COLUMNS[metric]).cast("double").alias("value"))
+    return wide.selectExpr(*CELL_KEYS, f"CAST({RIDE_METRIC_COLUMNS[metric]} AS DOUBLE) AS value")
 
 
 def cell_metrics(rides: DataFrame, actions: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE, hours=DEFAULT_HOURS) -> DataFrame:
     """All six grid metrics as a long ``(cell, variable, value)`` table."""
     ride_long = unpivot_cell_metrics(cell_ride_metrics(rides, cell_size_mdeg, hours))
-    swap_long = cell_swaps(actions, cell_size_mdeg).select(
-        *CELL_KEYS, F.lit(MEAN_DAILY_BATTERY_SWAPS).alias("variable"), "value"
-    )
+    swap_long = cell_swaps(actions, cell_size_mdeg).selectExpr(*CELL_KEYS, f"'{MEAN_DAILY_BATTERY_SWAPS}' AS variable", "value")
     both = ride_long.unionByName(swap_long)
-    return both.select(*CELL_KEYS, *cell_centre_columns(cell_size_mdeg), "variable", "value")
+    return both.selectExpr(*CELL_KEYS, *centre_sql(cell_size_mdeg), "variable", "value")
 
 
 def map_layer(
@@ -333,12 +335,7 @@ def cell_metrics_by_span(rides: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE, h
 
 def distinct_cells(rides: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE) -> DataFrame:
     """Catalogue of the distinct start cells of every ride, numbered by position."""
-    cells = with_cell(
-        rides.select("ride_start_latitude", "ride_start_longitude"),
-        "ride_start_latitude",
-        "ride_start_longitude",
-        cell_size_mdeg,
-    ).select(*CELL_KEYS).distinct()
+    cells = rides.selectExpr(*cell_sql("ride_start_latitude", "ride_start_longitude", cell_size_mdeg)).distinct()
     numbered = global_row_number(cells, [F.asc_nulls_last("lon_idx"), F.asc_nulls_last("lat_idx")], "cell_id")
     return numbered.select(*CELL_KEYS, *cell_centre_columns(cell_size_mdeg), "cell_id")
 
@@ -357,13 +354,13 @@ def cell_metrics_size_sweep_wide(
         ["ride_charge_in_dollars", "ride_distance_in_miles", "ride_start_latitude", "ride_start_longitude", RIDE_START],
         where=ride_filter(100.0, hours),
     )
-    fanned = fan_out_sizes(kept, sizes).select(
+    fanned = fan_out_sizes(kept, sizes).selectExpr(
         "cell_size_mdeg",
-        snap_index_by_size(F.col("ride_start_latitude"), F.col("cell_size_mdeg")).alias("lat_idx"),
-        snap_index_by_size(F.col("ride_start_longitude"), F.col("cell_size_mdeg")).alias("lon_idx"),
-        F.to_date(RIDE_START).alias("date"),
-        F.col("ride_distance_in_miles").alias("distance"),
-        F.col("ride_charge_in_dollars").alias("charge"),
+        f"{snap_by_size_sql('ride_start_latitude')} AS lat_idx",
+        f"{snap_by_size_sql('ride_start_longitude')} AS lon_idx",
+        f"to_date({RIDE_START}) AS date",
+        "ride_distance_in_miles AS distance",
+        "ride_charge_in_dollars AS charge",
     )
     return agg_cell_rides(agg_cell_day_rides(fanned, ["cell_size_mdeg"]), ["cell_size_mdeg"])
 
@@ -390,18 +387,18 @@ def cell_metrics_size_sweep(rides: DataFrame, sizes: Iterable[int] = range(1, 11
 def _sum_days(days: DataFrame, keys: list[str]) -> DataFrame:
     """Roll a per-day series up to ``keys``: rides, revenue and active days."""
     agg = days.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("days"),
-        F.sum("rides").alias("rides"),
-        F.sum("charged").alias("charged"),
-        F.sum("revenue_micro").alias("revenue_micro"),
+        F.expr("count(1) AS days"),
+        F.expr("sum(rides) AS rides"),
+        F.expr("sum(charged) AS charged"),
+        F.expr("sum(revenue_micro) AS revenue_micro"),
     )
-    return agg.withColumn("revenue", _revenue("revenue_micro", "charged", "rides"))
+    return agg.selectExpr("*", f"{_revenue_sql('revenue_micro', 'charged', 'rides')} AS revenue")
 
 
 def cell_values_by_size(rides: DataFrame, sizes: Iterable[int] = range(1, 11), hours=DEFAULT_HOURS) -> DataFrame:
     """Mean daily revenue per ``(cell_size_mdeg, cell)`` for several sizes in one pass."""
     sweep = cell_metrics_size_sweep_wide(rides, sizes, hours)
-    return sweep.select("cell_size_mdeg", *CELL_KEYS, F.col("mean_daily_revenue").alias("value"))
+    return sweep.selectExpr("cell_size_mdeg", *CELL_KEYS, "mean_daily_revenue AS value")
 
 
 def cell_hour_profile(rides: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE) -> DataFrame:
@@ -436,17 +433,13 @@ def cell_revenue_by_vehicle_type(
         where=ride_filter(100.0, hours),
     )
     typed = kept.join(vehicle_types, "vehicle_id", "left")
-    typed = with_cell(typed, "ride_start_latitude", "ride_start_longitude", cell_size_mdeg).select(
-        *CELL_KEYS,
+    typed = typed.selectExpr(
+        *cell_sql("ride_start_latitude", "ride_start_longitude", cell_size_mdeg),
         "vehicle_type",
-        F.to_date(RIDE_START).alias("date"),
-        F.col("ride_charge_in_dollars").alias("charge"),
-    )
-    days = typed.groupBy(*CELL_KEYS, "vehicle_type", "date").agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.count(micro_units(F.col("charge"))).alias("charged"),
-        F.sum(micro_units(F.col("charge"))).alias("revenue_micro"),
+        f"to_date({RIDE_START}) AS date",
+        "ride_charge_in_dollars AS charge",
     )
+    days = typed.groupBy(*CELL_KEYS, "vehicle_type", "date").agg(*_ride_sums()[0:1], *_ride_sums()[2:])
     agg = _sum_days(days, [*CELL_KEYS, "vehicle_type"])
     return agg.select(
         *CELL_KEYS,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.grid import snap_index
+from fleetpulse.functions.grid import cell_sql
 from fleetpulse.operators import cells
 from fleetpulse.operators.prepare import distinct_rides, within_distance
 
@@ -98,12 +98,10 @@ def flow_edges(rides: DataFrame, cell_size_mdeg: int = cells.DEFAULT_SIZE, max_m
         ["ride_start_latitude", "ride_start_longitude", "ride_stop_latitude", "ride_stop_longitude"],
         where=within_distance(max_miles),
     )
-    snapped = kept.select(
-        snap_index(F.col("ride_start_latitude"), cell_size_mdeg).alias("src_lat"),
-        snap_index(F.col("ride_start_longitude"), cell_size_mdeg).alias("src_lon"),
-        snap_index(F.col("ride_stop_latitude"), cell_size_mdeg).alias("dst_lat"),
-        snap_index(F.col("ride_stop_longitude"), cell_size_mdeg).alias("dst_lon"),
-    ).dropna()
+    snapped = kept.selectExpr(
+        *cell_sql("ride_start_latitude", "ride_start_longitude", cell_size_mdeg, "src_"),
+        *cell_sql("ride_stop_latitude", "ride_stop_longitude", cell_size_mdeg, "dst_"),
+    ).toDF("src_lat", "src_lon", "dst_lat", "dst_lon").dropna()
     return snapped.groupBy("src_lat", "src_lon", "dst_lat", "dst_lon").agg(F.count(F.lit(1)).alias("w"))
 
 

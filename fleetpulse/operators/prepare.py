@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.grid import hour_in_range
+from fleetpulse.functions.grid import hour_range_sql
 
 RIDE_START = "ride_started_at_local_time"
 ACTION_COMPLETED = "technician_action_completed_at_local_time"
@@ -39,15 +39,15 @@ def distinct_rides(rides: DataFrame, columns: Sequence[str] | None = None, where
 
 def within_distance(max_miles: float = 100.0) -> Column:
     """Distance at most ``max_miles``; a NULL or NaN distance is dropped."""
-    return F.col("ride_distance_in_miles") <= F.lit(float(max_miles))
+    return F.expr(f"ride_distance_in_miles <= {float(max_miles)!r}D")
 
 
 def ride_filter(max_miles: float = 100.0, hours: tuple[int, int] | None = (0, 24)) -> Column:
     """Distance filter, plus the start-hour range when ``hours`` is given."""
-    cond = within_distance(max_miles)
-    if hours is not None:
-        cond = cond & hour_in_range(F.col(RIDE_START), hours)
-    return cond
+    parts = [f"ride_distance_in_miles <= {float(max_miles)!r}D"]
+    if hours is not None and hour_range_sql(RIDE_START, hours):
+        parts.append(hour_range_sql(RIDE_START, hours))
+    return F.expr(" AND ".join(parts))
 
 
 def distinct_actions(actions: DataFrame, where: Column | None = None) -> DataFrame:
@@ -58,10 +58,11 @@ def distinct_actions(actions: DataFrame, where: Column | None = None) -> DataFra
 
 
 def completed(where: Column | None = None) -> Column:
-    cond = F.col(ACTION_COMPLETED).isNotNull()
+    cond = F.expr(f"{ACTION_COMPLETED} IS NOT NULL")
     return cond if where is None else cond & where
 
 
 def completed_of_type(action_type: str) -> Column:
     """Completed actions whose type is exactly ``action_type`` (case and spaces matter)."""
-    return completed(F.col(ACTION_TYPE) == F.lit(action_type))
+    quoted = action_type.replace("'", "\\'")
+    return F.expr(f"{ACTION_COMPLETED} IS NOT NULL AND {ACTION_TYPE} = '{quoted}'")

@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.grid import fan_out_sizes, snap_index, snap_index_by_size
+from fleetpulse.functions.grid import cell_sql, fan_out_sizes, snap_by_size_sql
 from fleetpulse.functions.joins import size_checked
 from fleetpulse.functions.money import exact_sum_or_zero
 from fleetpulse.functions.ranking import global_row_number
@@ -110,14 +110,12 @@ def scored_moves(
     hours=cells.DEFAULT_HOURS,
 ) -> DataFrame:
     """Every move with its pickup and drop-off cells, their values and the gain."""
-    snapped = moves(actions).select(
+    snapped = moves(actions).selectExpr(
         "technician_action_id",
         "technician_id",
-        F.to_date(ACTION_COMPLETED).alias("date"),
-        snap_index(F.col(PICKUP[0]), cell_size_mdeg).alias("pickup_lat_idx"),
-        snap_index(F.col(PICKUP[1]), cell_size_mdeg).alias("pickup_lon_idx"),
-        snap_index(F.col(DROPOFF[0]), cell_size_mdeg).alias("dropoff_lat_idx"),
-        snap_index(F.col(DROPOFF[1]), cell_size_mdeg).alias("dropoff_lon_idx"),
+        f"to_date({ACTION_COMPLETED}) AS date",
+        *cell_sql(*PICKUP, cell_size_mdeg, "pickup_"),
+        *cell_sql(*DROPOFF, cell_size_mdeg, "dropoff_"),
     )
     values = size_checked(cells.cell_values(rides, cell_size_mdeg, hours))
     return _attach_values(snapped, values)
@@ -139,11 +137,10 @@ def rebalance_moves(rides: DataFrame, actions: DataFrame, cell_size_mdeg: int =
 
 
 def _score_aggregates() -> list[Column]:
-    gain = F.col("gain")
     return [
-        F.avg(gain).alias("mean_score"),
-        F.coalesce(F.sum(gain), F.lit(0.0)).alias("total_score"),
-        F.count(F.when(gain <= 0, F.lit(1))).alias("total_questionable_rebalances"),
+        F.expr("avg(gain) AS mean_score"),
+        F.expr("coalesce(sum(gain), 0D) AS total_score"),
+        F.expr("count_if(gain <= 0) AS total_questionable_rebalances"),
     ]
 
 
@@ -177,11 +174,11 @@ def technician_scores_by_size(
 ) -> DataFrame:
     """Technician scores at several cell sizes in one pass over each table."""
     sizes = list(sizes)
-    snapped = fan_out_sizes(moves(actions), sizes).select(
+    snapped = fan_out_sizes(moves(actions), sizes).selectExpr(
         "cell_size_mdeg",
         "technician_id",
         *[
-            snap_index_by_size(F.col(src), F.col("cell_size_mdeg")).alias(dst)
+            f"{snap_by_size_sql(src)} AS {dst}"
             for src, dst in zip(PICKUP + DROPOFF, ("pickup_lat_idx", "pickup_lon_idx", "dropoff_lat_idx", "dropoff_lon_idx"))
         ],
     )

@@ -20,7 +20,7 @@ from fleetpulse.sources.schemas import DATA_DICTIONARY_HEADERS, SCHEMAS
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``schema``'s columns by name, cast to the declared types."""
-    return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -28,8 +28,13 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one fleet table stored as Parquet under ``base_dir``."""
-    return conform(spark.read.parquet(table_path(base_dir, name)), SCHEMAS[name])
+    """Read one fleet table stored as Parquet under ``base_dir``.
+
+    The declared schema is handed to the reader, so Parquet binds columns by
+    name, no footer is read to infer types, and only the columns a query uses
+    are scanned.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
 def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
