@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -261,35 +262,43 @@ def map_layer(
 
     ``position`` places the value within the range of the layer (on natural
     logarithms when ``log_scale``), 0.5 when the range is a single value. The
-    range comes from one-row scalar subqueries, never from the driver.
+    per-cell tables are persisted (they are as small as the grid) and the
+    range is one aggregated row of them, so rides are read once.
     """
-    layer = cell_metric(rides, actions, metric, cell_size_mdeg, hours)
-    ranks = rank_cells(cell_values(rides, cell_size_mdeg, hours)).select(*CELL_KEYS, "cell_rank")
-    layer = layer.join(ranks, [layer[k].eqNullSafe(ranks[k]) for k in CELL_KEYS], "left").select(
-        *[layer[k] for k in CELL_KEYS], layer["value"], ranks["cell_rank"]
+    if metric != MEAN_DAILY_BATTERY_SWAPS and metric not in RIDE_METRIC_COLUMNS:
+        raise ValueError(f"unknown cell metric {metric!r}; expected one of {CELL_METRICS}")
+    wide = cell_ride_metrics(rides, cell_size_mdeg, hours).persist(StorageLevel.MEMORY_AND_DISK)
+    if metric == MEAN_DAILY_BATTERY_SWAPS:
+        layer = cell_swaps(actions, cell_size_mdeg)
+    else:
+        layer = wide.selectExpr(*CELL_KEYS, f"CAST({RIDE_METRIC_COLUMNS[metric]} AS DOUBLE) AS value")
+    scaled = "CASE WHEN value > 0 THEN ln(value) END" if log_scale else "value"
+    layer = layer.selectExpr("*", f"{scaled} AS scaled").persist(StorageLevel.MEMORY_AND_DISK)
+    bounds = layer.agg(F.expr("min(scaled) AS lo"), F.expr("max(scaled) AS hi")).first()
+    ranks = rank_cells(wide.selectExpr(*CELL_KEYS, "mean_daily_revenue AS value")).selectExpr(
+        "lat_idx AS r_lat", "lon_idx AS r_lon", "cell_rank"
     )
-
-    scaled = F.when(F.col("value") > 0, F.ln("value")) if log_scale else F.col("value")
-    layer = layer.withColumn("scaled", scaled)
-    bounds = layer.agg(F.min("scaled").alias("lo"), F.max("scaled").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    position = F.when(F.col("scaled").isNull(), F.lit(None).cast("double")).when(
-        hi == lo, F.lit(0.5)
-    ).otherwise((F.col("scaled") - lo) / (hi - lo))
-    label = F.concat(
-        F.lit("Pixel "),
-        F.coalesce(F.col("cell_rank").cast("string"), F.lit("NA")),
-        F.lit(", value:"),
-        F.coalesce(one_decimal_text(F.col("value")), F.lit("NA")),
+    layer = layer.join(
+        ranks, F.expr("lat_idx <=> r_lat AND lon_idx <=> r_lon"), "left"
+    ).drop("r_lat", "r_lon")
+    lo, hi = bounds["lo"], bounds["hi"]
+    if lo is None:
+        position = "CAST(NULL AS DOUBLE)"
+    elif hi == lo:
+        position = "CASE WHEN scaled IS NULL THEN NULL ELSE 0.5D END"
+    else:
+        position = f"(scaled - {lo!r}D) / ({hi!r}D - {lo!r}D)"
+    label = (
+        "concat('Pixel ', coalesce(CAST(cell_rank AS STRING), 'NA'), ', value:', "
+        "coalesce(format_number(value, '0.#'), 'NA'))"
     )
-    return layer.select(
+    return layer.selectExpr(
         *CELL_KEYS,
-        *cell_centre_columns(cell_size_mdeg),
+        *centre_sql(cell_size_mdeg),
         "value",
         "cell_rank",
-        position.alias("position"),
-        label.alias("label"),
+        f"{position} AS position",
+        f"{label} AS label",
     ).select("*", *cell_bounds_columns(cell_size_mdeg))
 
 

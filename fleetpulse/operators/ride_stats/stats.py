@@ -8,11 +8,14 @@ Histogram bins are centred on multiples of the width and closed on the right:
 bin ``k`` holds ``k - 0.5 < u <= k + 0.5`` at width 1, and the lowest value of
 all groups joins the lowest bin. Every group gets every bin between the
 lowest and highest occupied bin, with zero counts filled in. The bin range
-and the minimum come from one-row scalar subqueries.
+and the minimum come from a one-row aggregate of the small per-bin table.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,22 +103,40 @@ def price_trend(fit: DataFrame, points: int = TREND_POINTS) -> DataFrame:
 
 
 def histogram(points: DataFrame, u: Column, width: float = 1.0) -> DataFrame:
-    """Counts per ``(vehicle_type, bin)`` with every bin in range zero-filled."""
-    values = points.select(GROUP, u.cast("double").alias("u")).where(F.col("u").isNotNull())
-    lowest = values.select(F.min("u")).scalar()
-    w = F.lit(float(width))
-    binned = values.select(
-        GROUP,
-        F.greatest(F.ceil(F.col("u") / w - 0.5), F.floor(lowest / w - 0.5) + 1).cast("long").alias("bin"),
+    """Counts per ``(vehicle_type, bin)`` with every bin in range zero-filled.
+
+    Rides are first counted per type and raw bin ``ceil(u / width - 0.5)``,
+    keeping each bin's smallest value. Only that small table is persisted and
+    scanned for the lowest value and the bin range, and the lowest edge is
+    folded into the lowest bin there, so the rides are read once.
+    """
+    values = points.select(GROUP, u.cast("double").alias("u")).where("u IS NOT NULL")
+    w = repr(float(width))
+    raw = (
+        values.groupBy(GROUP, F.expr(f"CAST(ceil(u / {w}D - 0.5D) AS BIGINT) AS raw_bin"))
+        .agg(F.expr("count(1) AS n"), F.expr("min(u) AS low_u"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    counts = binned.groupBy(GROUP, "bin").agg(F.count(F.lit(1)).alias("n"))
-    return _zero_filled(counts, F.sequence(counts.select(F.min("bin")).scalar(), counts.select(F.max("bin")).scalar()))
+    bounds = raw.agg(F.expr("min(low_u) AS m"), F.expr("max(raw_bin) AS top")).first()
+    if bounds["m"] is None:
+        return raw.select(GROUP, F.col("raw_bin").alias("bin"), "n").limit(0)
+    lowest = math.floor(bounds["m"] / float(width) - 0.5) + 1
+    counts = raw.groupBy(GROUP, F.greatest("raw_bin", F.lit(lowest)).alias("bin")).agg(F.expr("sum(n) AS n"))
+    return _zero_filled(counts, F.sequence(F.lit(lowest), F.lit(max(int(bounds["top"]), lowest)).cast("bigint")))
 
 
 def date_histogram(points: DataFrame, ts: Column) -> DataFrame:
     """Counts per ``(vehicle_type, calendar date)``, every date in range zero-filled."""
-    counts = points.select(GROUP, F.to_date(ts).alias("bin")).groupBy(GROUP, "bin").agg(F.count(F.lit(1)).alias("n"))
-    return _zero_filled(counts, F.sequence(counts.select(F.min("bin")).scalar(), counts.select(F.max("bin")).scalar()))
+    counts = (
+        points.select(GROUP, F.to_date(ts).alias("bin"))
+        .groupBy(GROUP, "bin")
+        .agg(F.expr("count(1) AS n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    bounds = counts.agg(F.expr("min(bin) AS lo"), F.expr("max(bin) AS hi")).first()
+    if bounds["lo"] is None:
+        return counts.limit(0)
+    return _zero_filled(counts, F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
 
 
 def _zero_filled(counts: DataFrame, bins: Column) -> DataFrame:
