@@ -48,11 +48,16 @@ def ride_is_bad() -> Column:
 
 
 def curate_rides(rides: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Good rides once each (re-sent copies share ``ride_id``) plus ``start_date``; bad rows apart."""
-    good = rides.where(~ride_is_bad()).dropDuplicates(["ride_id"])
-    curated = good.withColumn("start_date", F.to_date(RIDE_START))
+    """Good rides once each (re-sent copies share ``ride_id``) plus ``start_date``; bad rows apart.
+
+    A copy has the same start date as its original, so one range shuffle on
+    ``(start_date, ride_id)`` both removes copies and lays rows out by date for
+    a date-partitioned write.
+    """
+    dated = rides.where(~ride_is_bad()).withColumn("start_date", F.to_date(RIDE_START))
+    curated = dated.repartitionByRange("start_date", "ride_id").dropDuplicates(["start_date", "ride_id"])
     quarantine = rides.where(ride_is_bad()).distinct().withColumn("reason", F.lit("bad_position"))
-    return curated, quarantine
+    return curated.select([*[f.name for f in RIDES.fields], "start_date"]), quarantine
 
 
 # ---------------------------------------------------------------- technician actions

@@ -26,7 +26,7 @@ def _with_reason(schema: StructType) -> StructType:
 def _ingest(spark, output_dir, name, curated, quarantine, curated_schema, quarantine_schema, partition_by=None):
     target = output_dir or storage.fresh_dir(spark, f"ingest_{name}")
     storage.write_once(quarantine, f"{target}/quarantine")
-    storage.write_once(curated, f"{target}/curated", partition_by)
+    storage.write_once(curated, f"{target}/curated", partition_by, laid_out_already=True)
     return storage.read(spark, f"{target}/curated", curated_schema)
 
 

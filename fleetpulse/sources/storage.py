@@ -43,24 +43,48 @@ def is_complete_table(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def laid_out(df: DataFrame, partition_by: list[str] | None, spread_by: list[str] | None) -> DataFrame:
+    """Range-partition rows by the output partitions, then by ``spread_by``.
+
+    Each write task then holds a contiguous slice of one or two partition
+    values, so a date-partitioned table gets a few large files per date
+    instead of one file per task and date. The ``spread_by`` key (a row key
+    of high cardinality) lets one busy date span several tasks.
+    """
+    if not partition_by:
+        return df
+    return df.repartitionByRange(*partition_by, *(spread_by or []))
+
+
+def write_once(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    spread_by: list[str] | None = None,
+    laid_out_already: bool = False,
+) -> None:
     """Write ``df`` as Parquet at ``path`` unless a committed table is already there.
 
     A second run with the same input therefore leaves the table unchanged,
-    and an existing table is never overwritten.
+    and an existing table is never overwritten. ``laid_out_already`` skips
+    the range layout for a DataFrame its producer already partitioned by
+    ``partition_by``.
     """
     spark = df.sparkSession
     if is_complete_table(spark, path):
         return
-    writer = df.write.mode("errorifexists")
+    ready = df if laid_out_already else laid_out(df, partition_by, spread_by)
+    writer = ready.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def append(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, spread_by: list[str] | None = None
+) -> None:
     """Append ``df`` as Parquet files to the table at ``path``."""
-    writer = df.write.mode("append")
+    writer = laid_out(df, partition_by, spread_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
