@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetpulse.functions.grid import is_finite
-from fleetpulse.operators.prepare import ACTION_COMPLETED, ACTION_TYPE, ACTION_TYPES, RIDE_START
+from fleetpulse.operators.prepare import ACTION_COMPLETED, ACTION_TYPE, ACTION_TYPES, RIDE_START, distinct_rides
 from fleetpulse.sources.schemas import (
     CUSTOMERS,
     RIDES,
@@ -181,9 +181,20 @@ def dictionary_table(dictionary: DataFrame) -> DataFrame:
 
 
 def quarantine_counts(rides: DataFrame, actions: DataFrame, vehicles: DataFrame, customers: DataFrame, work_orders: DataFrame) -> DataFrame:
-    """Rows rejected or flagged by each curation rule, over distinct rows; zero counts included."""
+    """Rows rejected or flagged by each curation rule, over distinct rows; zero counts included.
+
+    Rides are de-duplicated on their id (copies repeat the whole row), over the
+    two columns the rule reads; customer and work-order ids are unique, so
+    their rows are already distinct.
+    """
     parts = [
-        ("rides", "bad_position", rides.distinct().agg(F.count(F.when(ride_is_bad(), 1)).alias("rows"))),
+        (
+            "rides",
+            "bad_position",
+            distinct_rides(rides, ["ride_start_latitude", "ride_start_longitude"]).agg(
+                F.count(F.when(ride_is_bad(), 1)).alias("rows")
+            ),
+        ),
         (
             "technician_actions",
             "unknown_type",
@@ -193,12 +204,12 @@ def quarantine_counts(rides: DataFrame, actions: DataFrame, vehicles: DataFrame,
         (
             "customers",
             "negative_days",
-            customers.distinct().agg(F.count(F.when(F.col("num_days_between_signup_and_first_ride") < 0, 1)).alias("rows")),
+            customers.agg(F.count(F.when(F.col("num_days_between_signup_and_first_ride") < 0, 1)).alias("rows")),
         ),
         (
             "work_orders",
             "bad_id",
-            work_orders.distinct().agg(
+            work_orders.agg(
                 F.count(F.when(~F.coalesce(F.col("work_order_id").rlike(WORK_ORDER_ID_PATTERN), F.lit(False)), 1)).alias("rows")
             ),
         ),
@@ -213,12 +224,19 @@ def quarantine_counts(rides: DataFrame, actions: DataFrame, vehicles: DataFrame,
 def orphan_vehicle_references(rides: DataFrame, actions: DataFrame, work_orders: DataFrame, vehicle_ids: DataFrame) -> DataFrame:
     """Vehicle ids used by a source table but absent from the vehicle list.
 
-    ``vehicle_ids`` holds the distinct ids of the vehicle list.
+    ``vehicle_ids`` holds the distinct ids of the vehicle list. Rides are
+    de-duplicated on their id over two columns, actions on the whole row, and
+    work orders not at all (their ids are unique). Counts are aggregated per
+    vehicle before the anti-join, so the join sees one row per vehicle.
     """
-    sources = [("rides", rides), ("technician_actions", actions), ("work_orders", work_orders)]
+    sources = [
+        ("rides", distinct_rides(rides, ["vehicle_id"])),
+        ("technician_actions", actions.distinct()),
+        ("work_orders", work_orders),
+    ]
     out = None
     for name, df in sources:
-        used = df.distinct().where(F.col("vehicle_id").isNotNull())
+        used = df.where(F.col("vehicle_id").isNotNull())
         counted = used.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("rows"))
         orphans = counted.join(vehicle_ids, "vehicle_id", "left_anti").select(F.lit(name).alias("source"), "vehicle_id", "rows")
         out = orphans if out is None else out.unionByName(orphans)

@@ -122,7 +122,9 @@ def histogram(points: DataFrame, u: Column, width: float = 1.0) -> DataFrame:
         return raw.select(GROUP, F.col("raw_bin").alias("bin"), "n").limit(0)
     lowest = math.floor(bounds["m"] / float(width) - 0.5) + 1
     counts = raw.groupBy(GROUP, F.greatest("raw_bin", F.lit(lowest)).alias("bin")).agg(F.expr("sum(n) AS n"))
-    return _zero_filled(counts, F.sequence(F.lit(lowest), F.lit(max(int(bounds["top"]), lowest)).cast("bigint")))
+    spark = points.sparkSession
+    bins = spark.range(lowest, max(int(bounds["top"]), lowest) + 1).select(F.col("id").alias("bin"))
+    return _zero_filled(counts, bins)
 
 
 def date_histogram(points: DataFrame, ts: Column) -> DataFrame:
@@ -136,16 +138,21 @@ def date_histogram(points: DataFrame, ts: Column) -> DataFrame:
     bounds = counts.agg(F.expr("min(bin) AS lo"), F.expr("max(bin) AS hi")).first()
     if bounds["lo"] is None:
         return counts.limit(0)
-    return _zero_filled(counts, F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    days = (bounds["hi"] - bounds["lo"]).days
+    bins = counts.sparkSession.range(0, days + 1).select(F.date_add(F.lit(bounds["lo"]), F.col("id").cast("int")).alias("bin"))
+    return _zero_filled(counts, bins)
 
 
-def _zero_filled(counts: DataFrame, bins: Column) -> DataFrame:
-    """Expand each group over ``bins`` and attach its counts (0 where absent).
+def _zero_filled(counts: DataFrame, bins: DataFrame) -> DataFrame:
+    """Every (group, bin) pair with its count, 0 where absent.
 
-    Groups and bins are both bounded by the value domain (types, hours, dates),
-    not by the number of rides.
+    Bins come from ``spark.range``, generated in parallel however wide the
+    value range is. The groups are the distinct vehicle types, a handful of
+    rows taken from the persisted per-bin table, so they are broadcast to
+    every bin task.
     """
-    grid = counts.select(GROUP).distinct().select(GROUP, F.explode(bins).alias("bin"))
+    groups = counts.select(GROUP).distinct()
+    grid = bins.join(F.broadcast(groups), how="inner")
     found = counts.select(F.col(GROUP).alias("_group"), F.col("bin").alias("_bin"), "n")
     joined = grid.join(found, F.col(GROUP).eqNullSafe(F.col("_group")) & (F.col("bin") == F.col("_bin")), "left")
     return joined.select(GROUP, "bin", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
