@@ -272,36 +272,49 @@ def map_layer(
         layer = cell_swaps(actions, cell_size_mdeg)
     else:
         layer = wide.selectExpr(*CELL_KEYS, f"CAST({RIDE_METRIC_COLUMNS[metric]} AS DOUBLE) AS value")
-    scaled = "CASE WHEN value > 0 THEN ln(value) END" if log_scale else "value"
-    layer = layer.selectExpr("*", f"{scaled} AS scaled").persist(StorageLevel.MEMORY_AND_DISK)
-    bounds = layer.agg(F.expr("min(scaled) AS lo"), F.expr("max(scaled) AS hi")).first()
+    layer = layer.selectExpr("*", f"{scaled_sql(log_scale)} AS scaled").persist(StorageLevel.MEMORY_AND_DISK)
+    lo, hi = metric_range(layer)
     ranks = rank_cells(wide.selectExpr(*CELL_KEYS, "mean_daily_revenue AS value")).selectExpr(
         "lat_idx AS r_lat", "lon_idx AS r_lon", "cell_rank"
     )
-    layer = layer.join(
-        ranks, F.expr("lat_idx <=> r_lat AND lon_idx <=> r_lon"), "left"
-    ).drop("r_lat", "r_lon")
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        position = "CAST(NULL AS DOUBLE)"
-    elif hi == lo:
-        position = "CASE WHEN scaled IS NULL THEN NULL ELSE 0.5D END"
-    else:
-        position = f"(scaled - {lo!r}D) / ({hi!r}D - {lo!r}D)"
-    label = (
-        "concat('Pixel ', coalesce(CAST(cell_rank AS STRING), 'NA'), ', value:', "
-        "coalesce(format_number(value, '0.#'), 'NA'))"
-    )
+    layer = layer.join(ranks, F.expr("lat_idx <=> r_lat AND lon_idx <=> r_lon"), "left").drop("r_lat", "r_lon")
     return layer.selectExpr(
         *CELL_KEYS,
         *centre_sql(cell_size_mdeg),
         "value",
         "cell_rank",
-        f"{position} AS position",
-        f"{label} AS label",
+        f"{position_sql(lo, hi)} AS position",
+        f"{CELL_LABEL_SQL} AS label",
     ).select("*", *cell_bounds_columns(cell_size_mdeg))
 
 
+# A cell's map label, e.g. 'Pixel 3, value:12.5'; a missing rank or value prints NA.
+CELL_LABEL_SQL = (
+    "concat('Pixel ', coalesce(CAST(cell_rank AS STRING), 'NA'), ', value:', "
+    "coalesce(format_number(value, '0.#'), 'NA'))"
+)
+
+
+def scaled_sql(log_scale: bool) -> str:
+    """The value the colour scale spans: the value, or its natural log when positive."""
+    return "CASE WHEN value > 0 THEN ln(value) END" if log_scale else "value"
+
+
+def metric_range(layer: DataFrame) -> tuple[float | None, float | None]:
+    """Smallest and largest non-NULL ``scaled`` value of a (small, per-cell) layer."""
+    bounds = layer.agg(F.expr("min(scaled) AS lo"), F.expr("max(scaled) AS hi")).first()
+    return bounds["lo"], bounds["hi"]
+
+
+def position_sql(lo: float | None, hi: float | None) -> str:
+    """Position of ``scaled`` within ``[lo, hi]``: 0.5 for a single value, NULL when missing."""
+    if lo is None:
+        return "CAST(NULL AS DOUBLE)"
+    if hi == lo:
+        return "CASE WHEN scaled IS NULL THEN NULL ELSE 0.5D END"
+    return f"(scaled - {lo!r}D) / ({hi!r}D - {lo!r}D)"
+
+
 def map_center(rides: DataFrame) -> DataFrame:
     """Mean start position of all distinct rides, before any filter.
 

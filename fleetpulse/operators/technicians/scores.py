@@ -307,6 +307,16 @@ def technician_metrics(
     return long.select("technician_id", "variable", "ordinal", "value")
 
 
+def header_label(variable: Column, separator: str = "<br>") -> Column:
+    """Metric name with every space replaced by ``separator``, for narrow table headers."""
+    return F.regexp_replace(variable, " ", separator)
+
+
+def sort_technician_metrics(long: DataFrame) -> DataFrame:
+    """Long scorecard ordered by technician id as text ('10' before '2'), then metric order."""
+    return long.orderBy(F.asc_nulls_last("technician_id"), F.asc_nulls_last("ordinal"))
+
+
 def pivot_technician_metrics(long: DataFrame) -> DataFrame:
     """One row per technician with the nine metrics as fixed columns.
 
