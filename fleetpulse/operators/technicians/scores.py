@@ -224,20 +224,13 @@ def technician_day_actions(actions: DataFrame) -> DataFrame:
 
 def technician_workload(actions: DataFrame) -> DataFrame:
     """Mean actions per active day, total actions and days worked, per technician and type."""
-    done = distinct_actions(actions, completed(F.col(ACTION_TYPE).isin(*ACTION_TYPES)))
-    days = done.groupBy("technician_id", ACTION_TYPE, F.to_date(ACTION_COMPLETED).alias("date")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    agg = days.groupBy("technician_id", ACTION_TYPE).agg(
-        F.sum("n").alias("total"), F.count(F.lit(1)).alias("days_worked")
-    )
-    return agg.select(
-        "technician_id",
-        ACTION_TYPE,
-        (F.col("total") / F.col("days_worked")).alias("mean_daily"),
-        "total",
-        "days_worked",
+    types = ", ".join(f"'{t}'" for t in ACTION_TYPES)
+    done = distinct_actions(actions, F.expr(f"{ACTION_COMPLETED} IS NOT NULL AND {ACTION_TYPE} IN ({types})"))
+    days = done.groupBy("technician_id", ACTION_TYPE, F.expr(f"to_date({ACTION_COMPLETED}) AS date")).agg(
+        F.expr("count(1) AS n")
     )
+    agg = days.groupBy("technician_id", ACTION_TYPE).agg(F.expr("sum(n) AS total"), F.expr("count(1) AS days_worked"))
+    return agg.selectExpr("technician_id", ACTION_TYPE, "total / days_worked AS mean_daily", "total", "days_worked")
 
 
 def technician_workload_min_days(actions: DataFrame, k: int = 3) -> DataFrame:
@@ -272,38 +265,25 @@ def technician_metrics(
     technician's at most nine rows.
     """
     scores = technician_scores(rides, actions, cell_size_mdeg, hours)
-    score_long = scores.select(
-        "technician_id",
-        F.col("mean_score").alias(MEAN_SCORE),
-        F.col("total_score").alias(TOTAL_SCORE),
-        F.col("total_questionable_rebalances").cast("double").alias(TOTAL_QUESTIONABLE),
-    ).unpivot("technician_id", [MEAN_SCORE, TOTAL_SCORE, TOTAL_QUESTIONABLE], "variable", "value")
-    work = technician_workload(actions)
-    work_long = work.select(
+    score_long = scores.selectExpr(
         "technician_id",
-        metric_name("Mean Daily", F.col(ACTION_TYPE)).alias("mean_name"),
-        F.col("mean_daily").cast("double").alias("mean_value"),
-        metric_name("Total", F.col(ACTION_TYPE)).alias("total_name"),
-        F.col("total").cast("double").alias("total_value"),
+        f"stack(3, '{MEAN_SCORE}', mean_score, '{TOTAL_SCORE}', total_score, "
+        f"'{TOTAL_QUESTIONABLE}', CAST(total_questionable_rebalances AS DOUBLE)) AS (variable, value)",
     )
-    work_long = work_long.select(
+    work_long = technician_workload(actions).selectExpr(
         "technician_id",
-        F.explode(
-            F.array(
-                F.struct(F.col("mean_name").alias("variable"), F.col("mean_value").alias("value")),
-                F.struct(F.col("total_name").alias("variable"), F.col("total_value").alias("value")),
-            )
-        ).alias("m"),
-    ).select("technician_id", "m.variable", "m.value")
-    long = score_long.unionByName(work_long).withColumn("ordinal", metric_ordinal(F.col("variable")))
-    long = long.where(F.col("ordinal").isNotNull())
+        f"stack(2, concat('Mean Daily ', {ACTION_TYPE}, 's'), CAST(mean_daily AS DOUBLE), "
+        f"concat('Total ', {ACTION_TYPE}, 's'), CAST(total AS DOUBLE)) AS (variable, value)",
+    )
+    names = ", ".join(f"'{n}'" for n in TECHNICIAN_METRICS)
+    long = score_long.unionByName(work_long).selectExpr(
+        "*", f"CAST(nullif(array_position(array({names}), variable), 0) AS INT) AS ordinal"
+    ).where("ordinal IS NOT NULL")
     if exclude_low_contributors:
-        rebalances = F.max(F.when(F.col("variable") == "Total Rebalances", F.col("value"))).over(
-            Window.partitionBy("technician_id")
-        )
-        long = long.withColumn("_rebalances", rebalances).where(
-            F.col("_rebalances").isNull() | (F.col("_rebalances") >= F.lit(float(min_rebalances)))
-        )
+        long = long.selectExpr(
+            "*",
+            "max(CASE WHEN variable = 'Total Rebalances' THEN value END) OVER (PARTITION BY technician_id) AS _rebalances",
+        ).where(f"_rebalances IS NULL OR _rebalances >= {float(min_rebalances)!r}D")
     return long.select("technician_id", "variable", "ordinal", "value")
 
 
@@ -324,7 +304,7 @@ def pivot_technician_metrics(long: DataFrame) -> DataFrame:
     metrics occur and no job runs to discover pivot values.
     """
     aggs = [
-        F.max(F.when(F.col("variable") == name, F.col("value"))).cast(dtype).alias(column)
+        F.expr(f"CAST(max(CASE WHEN variable = '{name}' THEN value END) AS {dtype}) AS {column}")
         for name, (column, dtype) in zip(TECHNICIAN_METRICS, TABLE_COLUMNS)
     ]
     return long.groupBy("technician_id").agg(*aggs)
