@@ -49,32 +49,29 @@ def agg_price_fit(points: DataFrame) -> DataFrame:
     Uses Spark's mergeable regression aggregates, so each task keeps a
     constant-size partial state however many rides share a type.
     """
-    y, x = F.col("ride_charge_in_dollars"), F.col("ride_distance_in_miles")
-    usable = points.where(y.isNotNull() & x.isNotNull())
+    y, x = "ride_charge_in_dollars", "ride_distance_in_miles"
+    usable = points.where(f"{y} IS NOT NULL AND {x} IS NOT NULL")
     agg = usable.groupBy(GROUP).agg(
-        F.regr_count(y, x).alias("n"),
-        F.min(x).alias("x_min"),
-        F.max(x).alias("x_max"),
-        F.regr_avgx(y, x).alias("mean_x"),
-        F.regr_avgy(y, x).alias("mean_y"),
-        F.regr_sxx(y, x).alias("sxx"),
-        F.regr_sxy(y, x).alias("sxy"),
-        F.regr_syy(y, x).alias("syy"),
+        F.expr(f"CAST(regr_count({y}, {x}) AS BIGINT) AS n"),
+        F.expr(f"min({x}) AS x_min"),
+        F.expr(f"max({x}) AS x_max"),
+        F.expr(f"regr_avgx({y}, {x}) AS mean_x"),
+        F.expr(f"regr_avgy({y}, {x}) AS mean_y"),
+        F.expr(f"regr_sxx({y}, {x}) AS sxx"),
+        F.expr(f"regr_sxy({y}, {x}) AS sxy"),
+        F.expr(f"regr_syy({y}, {x}) AS syy"),
     )
-    has_line = F.col("sxx") > 0
-    slope = F.when(has_line, F.col("sxy") / F.col("sxx"))
-    residual = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
-    residual_se = F.when(has_line & (F.col("n") > 2), F.sqrt(residual / (F.col("n") - 2)))
-    return agg.select(
+    slope = "CASE WHEN sxx > 0 THEN sxy / sxx END"
+    return agg.selectExpr(
         GROUP,
-        F.col("n").cast("long").alias("n"),
+        "n",
         "x_min",
         "x_max",
         "mean_x",
         "sxx",
-        slope.alias("slope"),
-        (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
-        residual_se.alias("residual_se"),
+        f"{slope} AS slope",
+        f"mean_y - {slope} * mean_x AS intercept",
+        "CASE WHEN sxx > 0 AND n > 2 THEN sqrt(greatest(syy - sxy * sxy / sxx, 0D) / (n - 2)) END AS residual_se",
     )
 
 
