@@ -6,6 +6,11 @@ position inside its partition from ``monotonically_increasing_id`` (whose high
 bits are the partition index), and a tiny per-partition count table turns
 those into global positions. The count table has one row per partition, so
 broadcasting it is always safe.
+
+The sorted, id-stamped rows are checkpointed before they are used twice, so
+the counts and the numbering read the same materialised partitions even if a
+lost executor forces a recomputation (a new range sample could otherwise
+move boundaries between the two uses).
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> Data
     ordered = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
     ordered = ordered.withColumns(
         {"_part": F.shiftright("_row_id", 33), "_pos": F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS))}
-    )
+    ).checkpoint()
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
