@@ -472,3 +472,23 @@ def cell_revenue_by_vehicle_type(
         "days",
         (F.col("revenue") / F.col("days")).alias("mean_daily_revenue"),
     )
+
+
+def cell_swap_load(rides: DataFrame, actions: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE, hours=DEFAULT_HOURS) -> DataFrame:
+    """Battery swaps against kept rides per cell: where swap work runs ahead of or behind demand.
+
+    Both sides are aggregated per cell before they meet, so the join is
+    between two grid-sized tables; a cell with only rides or only swaps keeps
+    its row with a zero on the other side.
+    """
+    ride_cells = cell_ride_metrics(rides, cell_size_mdeg, hours).selectExpr(*CELL_KEYS, "total_ride_count AS rides")
+    swap_cells = cell_day_swaps(actions, cell_size_mdeg).groupBy(*CELL_KEYS).agg(F.expr("sum(swaps) AS swaps"))
+    swap_side = swap_cells.selectExpr("lat_idx AS s_lat", "lon_idx AS s_lon", "swaps")
+    joined = ride_cells.join(swap_side, F.expr("lat_idx <=> s_lat AND lon_idx <=> s_lon"), "full_outer")
+    return joined.selectExpr(
+        "CASE WHEN rides IS NULL THEN s_lat ELSE lat_idx END AS lat_idx",
+        "CASE WHEN rides IS NULL THEN s_lon ELSE lon_idx END AS lon_idx",
+        "coalesce(rides, 0L) AS rides",
+        "coalesce(swaps, 0L) AS swaps",
+        "CASE WHEN coalesce(rides, 0L) > 0 THEN 100D * coalesce(swaps, 0L) / rides END AS swaps_per_100_rides",
+    ).selectExpr(*CELL_KEYS, *centre_sql(cell_size_mdeg), "rides", "swaps", "swaps_per_100_rides")

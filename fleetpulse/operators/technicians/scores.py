@@ -382,3 +382,21 @@ def rebalance_followup_rides(actions: DataFrame, rides: DataFrame, hours_after:
         "revenue_24h",
         "first_ride_at",
     )
+
+
+def technician_move_outcomes(actions: DataFrame, rides: DataFrame, hours_after: int = 24) -> DataFrame:
+    """Per technician: how many rebalances the moved scooter followed with a ride.
+
+    Built on :func:`rebalance_followup_rides`; the aggregation by technician
+    combines map-side, so a crew account with many moves is one partial row
+    per task.
+    """
+    followups = rebalance_followup_rides(actions, rides, hours_after)
+    return followups.groupBy("technician_id").agg(
+        F.expr("count(1) AS moves"),
+        F.expr("count_if(rides_24h > 0) AS moves_followed_by_ride"),
+        F.expr("count_if(rides_24h > 0) / count(1) AS followed_share"),
+        F.expr("sum(rides_24h) AS rides_after"),
+        F.expr("sum(try_cast(rint(revenue_24h * 1000000D) AS BIGINT)) / 1000000D AS revenue_after"),
+        F.expr("avg(timestampdiff(SECOND, completed_at, first_ride_at)) / 3600D AS mean_hours_to_first_ride"),
+    )

@@ -72,6 +72,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "charge_model": models.charge_model,
     "demand_forecast": models.demand_forecast,
     "dashboard_refresh": dashboard.dashboard_refresh,
+    "technician_move_outcomes": technicians.technician_move_outcomes,
+    "cell_swap_load": grid.cell_swap_load,
 }
 
 

@@ -106,3 +106,9 @@ def rebalance_followup_rides(spark: SparkSession, tables_dir: str, hours_after:
     """Rides each rebalanced scooter took in the next day."""
     t = FleetTables(spark, tables_dir)
     return tech.rebalance_followup_rides(t.technician_actions, t.rides, hours_after)
+
+
+def technician_move_outcomes(spark: SparkSession, tables_dir: str, hours_after: int = 24) -> DataFrame:
+    """How often each technician's rebalances were followed by a ride."""
+    t = FleetTables(spark, tables_dir)
+    return tech.technician_move_outcomes(t.technician_actions, t.rides, hours_after)

@@ -281,3 +281,35 @@ def test_hotspots_find_separated_blobs(spark):
     found = sorted(zip(got.centre_lat.round(2), got.centre_lon.round(2)))
     assert found == sorted((round(a, 2), round(b, 2)) for a, b in centres)
     assert sorted(got.rides) == [200, 200, 200]
+
+
+def test_technician_move_outcomes_add_up_followups(spark, sf001):
+    followups = technicians.rebalance_followup_rides(spark, sf001).toPandas()
+    got = technicians.technician_move_outcomes(spark, sf001).toPandas()
+    followups["key"] = followups.technician_id.fillna("<null>")
+    got["key"] = got.technician_id.fillna("<null>")
+    expected = followups.groupby("key").agg(
+        moves=("rides_24h", "size"),
+        followed=("rides_24h", lambda s: int((s > 0).sum())),
+        rides_after=("rides_24h", "sum"),
+        revenue_after=("revenue_24h", "sum"),
+    )
+    assert len(got) == len(expected)
+    for row in got.itertuples():
+        e = expected.loc[row.key]
+        assert (row.moves, row.moves_followed_by_ride, row.rides_after) == (e.moves, e.followed, e.rides_after)
+        assert row.revenue_after == pytest.approx(e.revenue_after)
+        assert row.followed_share == pytest.approx(e.followed / e.moves)
+
+
+def test_cell_swap_load_joins_rides_and_swaps(spark, sf001):
+    got = grid.cell_swap_load(spark, sf001).toPandas()
+    rides = grid.busy_cells(spark, sf001, k=1).toPandas()[["lat_idx", "lon_idx", "total_ride_count"]]
+    swaps = grid.cell_day_swaps(spark, sf001).toPandas().groupby(["lat_idx", "lon_idx"], dropna=False).swaps.sum()
+    swaps = swaps.reset_index()
+    merged = rides.merge(swaps, on=["lat_idx", "lon_idx"], how="outer").fillna({"total_ride_count": 0, "swaps": 0})
+    assert len(got) == len(merged)
+    assert int(got.rides.sum()) == int(merged.total_ride_count.sum())
+    assert int(got.swaps.sum()) == int(merged.swaps.sum())
+    busy = got[got.rides > 0]
+    assert np.allclose(busy.swaps_per_100_rides, 100 * busy.swaps / busy.rides)
