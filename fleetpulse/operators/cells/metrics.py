@@ -22,18 +22,13 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.grid import (
     cell_bounds_columns,
     cell_centre_columns,
-    cell_size_degrees,
     cell_sql,
     centre_sql,
     fan_out_sizes,
-    hour_in_range,
     snap_by_size_sql,
-    snap_index,
-    with_cell,
 )
-from fleetpulse.functions.money import from_micro, micro_sql, micro_units
+from fleetpulse.functions.money import from_micro, micro_sql
 from fleetpulse.functions.ranking import global_row_number
-from fleetpulse.functions.stats import one_decimal_text
 from fleetpulse.operators.prepare import (
     RIDE_START,
     completed_of_type,

@@ -18,7 +18,6 @@ from fleetpulse.sources.schemas import (
     CUSTOMERS,
     RIDES,
     TECHNICIAN_ACTIONS,
-    VEHICLES,
     WORK_ORDERS,
 )
 
