@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.grid import (
@@ -385,19 +385,23 @@ def cell_metrics_size_sweep_wide(
 def cell_metrics_size_sweep(rides: DataFrame, sizes: Iterable[int] = range(1, 11), hours=DEFAULT_HOURS) -> DataFrame:
     """Wide ride metrics and revenue rank at several cell sizes in one pass.
 
-    Ranks restart at 1 for each size; each window partition holds the cells of
-    one size, which the grid bounds.
+    Ranks restart at 1 for each size. All sizes are numbered in one
+    distributed sort by ``(size, rank order)``; each size's first position,
+    from a table with one row per size, turns global positions into ranks.
     """
     wide = cell_metrics_size_sweep_wide(rides, sizes, hours)
-    size_deg = F.col("cell_size_mdeg") / F.lit(1000.0)
-    rank = F.row_number().over(Window.partitionBy("cell_size_mdeg").orderBy(*rank_order("mean_daily_revenue")))
-    return wide.select(
-        F.col("cell_size_mdeg").cast("int").alias("cell_size_mdeg"),
+    numbered = global_row_number(wide, [F.asc("cell_size_mdeg"), *rank_order("mean_daily_revenue")], "_overall")
+    firsts = numbered.groupBy("cell_size_mdeg").agg(F.expr("min(_overall) AS _first")).withColumnRenamed(
+        "cell_size_mdeg", "_size"
+    )
+    ranked = numbered.join(F.broadcast(firsts), F.expr("cell_size_mdeg = _size"))
+    return ranked.selectExpr(
+        "CAST(cell_size_mdeg AS INT) AS cell_size_mdeg",
         *CELL_KEYS,
-        (F.col("lat_idx") * size_deg).alias("lat"),
-        (F.col("lon_idx") * size_deg).alias("lon"),
+        "lat_idx * (cell_size_mdeg / 1000D) AS lat",
+        "lon_idx * (cell_size_mdeg / 1000D) AS lon",
         *RIDE_METRIC_COLUMNS.values(),
-        rank.cast("long").alias("cell_rank"),
+        "_overall - _first + 1 AS cell_rank",
     )
 
 
