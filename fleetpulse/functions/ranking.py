@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.sources.storage import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -32,7 +34,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> Data
     ordered = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
     ordered = ordered.withColumns(
         {"_part": F.shiftright("_row_id", 33), "_pos": F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS))}
-    ).checkpoint()
+    )
+    ordered = materialize(ordered)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -2,7 +2,7 @@
 
 Both are iterative DataFrame computations. Each round is a join plus an
 aggregation; the result of every round is written with ``checkpoint()`` (to
-the cluster's shared checkpoint folder) so the plan never grows with the
+the cluster's shared checkpoint folder, see :func:`materialize`) so the plan never grows with the
 number of rounds and a lost executor recomputes at most one round. Nodes are
 grid cells, whose number the map bounds, while edges come from aggregated
 rides, never from pairs of rides.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.grid import cell_sql
 from fleetpulse.operators import cells
 from fleetpulse.operators.prepare import distinct_rides, within_distance
+from fleetpulse.sources.storage import materialize
 
 MAX_ROUNDS = 500
 BLOCK_ROUNDS = 10
@@ -48,8 +49,8 @@ def connected_zones(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
     round (a node adopts the label of its label), which shortens long chains
     quickly. Stops when no label changes.
     """
-    edges = adjacent_pairs(members).checkpoint()
-    labels = members.select("lat_idx", "lon_idx", _label(F.col("lon_idx"), F.col("lat_idx")).alias("label")).checkpoint()
+    edges = materialize(adjacent_pairs(members))
+    labels = materialize(members.select("lat_idx", "lon_idx", _label(F.col("lon_idx"), F.col("lat_idx")).alias("label")))
     for _ in range(max_rounds):
         spread = edges.join(
             labels.select(F.col("lat_idx").alias("src_lat"), F.col("lon_idx").alias("src_lon"), "label"), ["src_lat", "src_lon"]
@@ -61,7 +62,7 @@ def connected_zones(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
         jumped = proposed.join(
             of_label, (F.col("label.lat") == F.col("l_lat")) & (F.col("label.lon") == F.col("l_lon")), "left"
         ).select("lat_idx", "lon_idx", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
-        jumped = jumped.checkpoint()
+        jumped = materialize(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), ["lat_idx", "lon_idx"]).where(
             F.col("label") != F.col("old")
         )
@@ -74,9 +75,11 @@ def connected_zones(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
 def revenue_zones(rides: DataFrame, threshold: float = 50.0, cell_size_mdeg: int = cells.DEFAULT_SIZE, hours=cells.DEFAULT_HOURS) -> DataFrame:
     """Connected zones of adjacent cells earning at least ``threshold`` per active day."""
     values = cells.cell_values(rides, cell_size_mdeg, hours)
-    members = values.where(
-        F.col("lat_idx").isNotNull() & F.col("lon_idx").isNotNull() & (F.col("value") >= F.lit(float(threshold)))
-    ).checkpoint()
+    members = materialize(
+        values.where(
+            F.col("lat_idx").isNotNull() & F.col("lon_idx").isNotNull() & (F.col("value") >= F.lit(float(threshold)))
+        )
+    )
     labels = connected_zones(members)
     zoned = members.join(labels, ["lat_idx", "lon_idx"])
     sizes = zoned.groupBy("label").agg(F.count(F.lit(1)).alias("zone_cells"), F.sum("value").alias("zone_value"))
@@ -121,21 +124,22 @@ def flow_rank(
     change over a block falls below ``tolerance``.
     """
     out_weight = edges.groupBy("src_lat", "src_lon").agg(F.sum("w").alias("out_w"))
-    links = edges.join(out_weight, ["src_lat", "src_lon"]).select(
-        "src_lat", "src_lon", "dst_lat", "dst_lon", (F.col("w") / F.col("out_w")).alias("p")
-    ).checkpoint()
-    nodes = (
+    links = materialize(
+        edges.join(out_weight, ["src_lat", "src_lon"]).select(
+            "src_lat", "src_lon", "dst_lat", "dst_lon", (F.col("w") / F.col("out_w")).alias("p")
+        )
+    )
+    nodes = materialize(
         edges.select(F.col("src_lat").alias("lat_idx"), F.col("src_lon").alias("lon_idx"))
         .union(edges.select(F.col("dst_lat").alias("lat_idx"), F.col("dst_lon").alias("lon_idx")))
         .distinct()
-        .checkpoint()
     )
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     d = float(damping)
     base = F.lit((1.0 - d) / n)
-    x = nodes.withColumn("x", base).checkpoint()
+    x = materialize(nodes.withColumn("x", base))
     rounds = 0
     while rounds < max_rounds:
         previous = x
@@ -149,7 +153,7 @@ def flow_rank(
                 "lat_idx", "lon_idx", (base + F.lit(d) * F.coalesce("inflow", F.lit(0.0))).alias("x")
             )
             rounds += 1
-        x = x.checkpoint()
+        x = materialize(x)
         change = x.join(previous.withColumnRenamed("x", "old"), ["lat_idx", "lon_idx"]).agg(
             F.sum(F.abs(F.col("x") - F.col("old")))
         ).first()[0]
@@ -161,4 +165,4 @@ def flow_rank(
 
 def cell_flow_rank(rides: DataFrame, cell_size_mdeg: int = cells.DEFAULT_SIZE) -> DataFrame:
     """Importance of each cell in the network of ride flows from start to stop cell."""
-    return flow_rank(flow_edges(rides, cell_size_mdeg).checkpoint())
+    return flow_rank(materialize(flow_edges(rides, cell_size_mdeg)))

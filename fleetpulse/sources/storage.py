@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -93,3 +94,18 @@ def append(
 def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table written by these helpers with its known schema."""
     return spark.read.schema(schema).parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    Uses a reliable ``checkpoint()`` into the session's checkpoint folder, so
+    later stages read the same rows even if an executor is lost. A session
+    without a checkpoint folder gets a persisted copy instead, which keeps
+    small ad-hoc sessions working.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
