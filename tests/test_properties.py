@@ -313,3 +313,20 @@ def test_cell_swap_load_joins_rides_and_swaps(spark, sf001):
     assert int(got.swaps.sum()) == int(merged.swaps.sum())
     busy = got[got.rides > 0]
     assert np.allclose(busy.swaps_per_100_rides, 100 * busy.swaps / busy.rides)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 10])
+def test_snapping_rounds_half_to_even_and_rejects_non_finite(spark, size):
+    from fleetpulse.functions.grid import cell_size_degrees, snap_index
+
+    step = cell_size_degrees(size)
+    rng = np.random.default_rng(size)
+    values = [k * step / 2 for k in range(-9, 10)]
+    values += [float(v) for v in rng.uniform(-180, 180, 200)] + [0.0, -0.0, 1e300, float("nan"), float("inf"), float("-inf"), None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r["i"] for r in df.select(snap_index("x", size).alias("i")).collect()]
+    for v, g in zip(values, got):
+        if v is None or not math.isfinite(v) or abs(v / step) > 2**62:
+            assert g is None
+        else:
+            assert g == round(v / step)
