@@ -42,7 +42,8 @@ def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     ``NA`` marks a missing value and a doubled quote escapes a quote inside a
     quoted field. Every field is read as text and cast by header name, so the
-    column order of the file does not matter.
+    column order of the file does not matter; white space inside fields is
+    kept as written.
     """
     raw = (
         spark.read.option("header", True)
@@ -50,6 +51,8 @@ def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
         .csv(path)
     )
