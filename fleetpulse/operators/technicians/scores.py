@@ -400,3 +400,27 @@ def technician_move_outcomes(actions: DataFrame, rides: DataFrame, hours_after:
         F.expr("sum(try_cast(rint(revenue_24h * 1000000D) AS BIGINT)) / 1000000D AS revenue_after"),
         F.expr("avg(timestampdiff(SECOND, completed_at, first_ride_at)) / 3600D AS mean_hours_to_first_ride"),
     )
+
+
+def cell_rebalance_balance(
+    rides: DataFrame, actions: DataFrame, cell_size_mdeg: int = cells.DEFAULT_SIZE, hours=cells.DEFAULT_HOURS
+) -> DataFrame:
+    """Per cell: rebalances leaving and arriving, the net arrivals, and the cell's revenue value.
+
+    Each move contributes one departure row for its pickup cell and one arrival
+    row for its drop-off cell; one aggregation counts both, combining map-side,
+    so a busy hub cell costs one partial row per task. NULL cells (no usable
+    position) form a group like any other cell.
+    """
+    scored = scored_moves(rides, actions, cell_size_mdeg, hours)
+    sides = scored.selectExpr(
+        "inline(array("
+        "named_struct('lat_idx', pickup_lat_idx, 'lon_idx', pickup_lon_idx, 'arrival', 0, 'value', pickup_value), "
+        "named_struct('lat_idx', dropoff_lat_idx, 'lon_idx', dropoff_lon_idx, 'arrival', 1, 'value', dropoff_value)))"
+    )
+    return sides.groupBy("lat_idx", "lon_idx").agg(
+        F.expr("count_if(arrival = 0) AS departures"),
+        F.expr("count_if(arrival = 1) AS arrivals"),
+        F.expr("count_if(arrival = 1) - count_if(arrival = 0) AS net_arrivals"),
+        F.expr("max(value) AS value"),
+    )

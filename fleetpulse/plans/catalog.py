@@ -74,6 +74,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "dashboard_refresh": dashboard.dashboard_refresh,
     "technician_move_outcomes": technicians.technician_move_outcomes,
     "cell_swap_load": grid.cell_swap_load,
+    "cell_rebalance_balance": technicians.cell_rebalance_balance,
 }
 
 

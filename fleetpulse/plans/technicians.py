@@ -112,3 +112,9 @@ def technician_move_outcomes(spark: SparkSession, tables_dir: str, hours_after:
     """How often each technician's rebalances were followed by a ride."""
     t = FleetTables(spark, tables_dir)
     return tech.technician_move_outcomes(t.technician_actions, t.rides, hours_after)
+
+
+def cell_rebalance_balance(spark: SparkSession, tables_dir: str, cell_size_mdeg: int = SIZE, hours=HOURS) -> DataFrame:
+    """Rebalances leaving and arriving per cell, with the cell's revenue value."""
+    t = FleetTables(spark, tables_dir)
+    return tech.cell_rebalance_balance(t.rides, t.technician_actions, cell_size_mdeg, hours)

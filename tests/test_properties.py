@@ -330,3 +330,17 @@ def test_snapping_rounds_half_to_even_and_rejects_non_finite(spark, size):
             assert g is None
         else:
             assert g == round(v / step)
+
+
+def test_cell_rebalance_balance_counts_both_ends(spark, sf001):
+    moves = technicians.rebalance_moves(spark, sf001).toPandas()
+    got = technicians.cell_rebalance_balance(spark, sf001).toPandas()
+    assert int(got.departures.sum()) == len(moves) == int(got.arrivals.sum())
+    assert int(got.net_arrivals.sum()) == 0
+    key = lambda a, b: (None if pd.isna(a) else int(a), None if pd.isna(b) else int(b))
+    departures = {}
+    for r in moves.itertuples():
+        k = key(r.pickup_lat_idx, r.pickup_lon_idx)
+        departures[k] = departures.get(k, 0) + 1
+    for r in got.itertuples():
+        assert r.departures == departures.get(key(r.lat_idx, r.lon_idx), 0)
