@@ -124,15 +124,19 @@ def flow_rank(
     change over a block falls below ``tolerance``.
     """
     out_weight = edges.groupBy("src_lat", "src_lon").agg(F.sum("w").alias("out_w"))
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Links by source cell and nodes by cell share one hash layout, so each
+    # round joins ranks to links and to nodes without moving either table.
     links = materialize(
-        edges.join(out_weight, ["src_lat", "src_lon"]).select(
-            "src_lat", "src_lon", "dst_lat", "dst_lon", (F.col("w") / F.col("out_w")).alias("p")
-        )
+        edges.join(out_weight, ["src_lat", "src_lon"])
+        .select("src_lat", "src_lon", "dst_lat", "dst_lon", (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition(parts, "src_lat", "src_lon")
     )
     nodes = materialize(
         edges.select(F.col("src_lat").alias("lat_idx"), F.col("src_lon").alias("lon_idx"))
         .union(edges.select(F.col("dst_lat").alias("lat_idx"), F.col("dst_lon").alias("lon_idx")))
         .distinct()
+        .repartition(parts, "lat_idx", "lon_idx")
     )
     n = nodes.count()
     if n == 0:
@@ -149,7 +153,7 @@ def flow_rank(
             ).groupBy(F.col("dst_lat").alias("lat_idx"), F.col("dst_lon").alias("lon_idx")).agg(
                 F.sum(F.col("x") * F.col("p")).alias("inflow")
             )
-            x = nodes.join(inflow, ["lat_idx", "lon_idx"], "left").select(
+            x = nodes.join(inflow.repartition(parts, "lat_idx", "lon_idx"), ["lat_idx", "lon_idx"], "left").select(
                 "lat_idx", "lon_idx", (base + F.lit(d) * F.coalesce("inflow", F.lit(0.0))).alias("x")
             )
             rounds += 1
