@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.joins import size_checked
 from fleetpulse.functions.stats import t_quantile_975
 from fleetpulse.operators.prepare import RIDE_START, distinct_rides, within_distance
 
@@ -144,12 +145,12 @@ def _zero_filled(counts: DataFrame, bins: DataFrame) -> DataFrame:
     """Every (group, bin) pair with its count, 0 where absent.
 
     Bins come from ``spark.range``, generated in parallel however wide the
-    value range is. The groups are the distinct vehicle types, a handful of
-    rows taken from the persisted per-bin table, so they are broadcast to
-    every bin task.
+    value range is. The groups are the distinct vehicle types; they are
+    counted and broadcast to every bin task when few (as they are), and
+    joined without a broadcast otherwise.
     """
-    groups = counts.select(GROUP).distinct()
-    grid = bins.join(F.broadcast(groups), how="inner")
+    groups = size_checked(counts.select(GROUP).distinct(), max_rows=100_000)
+    grid = bins.join(groups, how="inner")
     found = counts.select(F.col(GROUP).alias("_group"), F.col("bin").alias("_bin"), "n")
     joined = grid.join(found, F.col(GROUP).eqNullSafe(F.col("_group")) & (F.col("bin") == F.col("_bin")), "left")
     return joined.select(GROUP, "bin", F.coalesce(F.col("n"), F.lit(0)).alias("n"))
