@@ -40,3 +40,32 @@ def test_ride_merge_under_random_splits_and_replays(spark, sf0001, seed):
     for part in replays:
         merge.merge_rides(rides.where(F.col("_part") == part).drop("_part"), f"{target}/t", f"{target}/q")
     assert_same_rows(merge.read_rides(spark, f"{target}/t"), quality.ingest_rides(spark, sf0001).toPandas())
+
+
+@pytest.mark.parametrize("seed", [5, 6, 7])
+def test_histogram_bins_match_python(spark, seed):
+    import math
+
+    from fleetpulse.operators.ride_stats import histogram
+
+    rng = random.Random(seed)
+    # Made-up values: many exact half-integer edges, negatives and a NULL-typed group.
+    rows = []
+    for _ in range(600):
+        u = rng.choice([rng.randint(-8, 8) / 2, round(rng.uniform(-5, 12), 2), None])
+        rows.append((rng.choice(["a", "b", None]), u))
+    df = spark.createDataFrame(rows, "vehicle_type string, u double")
+    got = {(r["vehicle_type"], r["bin"]): r["n"] for r in histogram(df, F.col("u")).collect()}
+    values = [(g, u) for g, u in rows if u is not None]
+    m = min(u for _, u in values)
+    low = math.floor(m - 0.5) + 1
+    expected = {}
+    for g, u in values:
+        b = max(math.ceil(u - 0.5), low)
+        expected[(g, b)] = expected.get((g, b), 0) + 1
+    groups = {g for g, _ in values}
+    top = max(b for _, b in expected)
+    for g in groups:
+        for b in range(low, top + 1):
+            expected.setdefault((g, b), 0)
+    assert got == expected
