@@ -69,3 +69,33 @@ def test_histogram_bins_match_python(spark, seed):
         for b in range(low, top + 1):
             expected.setdefault((g, b), 0)
     assert got == expected
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_action_fold_prefers_latest_completed_row(spark, seed):
+    import datetime as dt
+
+    from fleetpulse.operators.quality import fold_actions
+    from fleetpulse.sources.schemas import TECHNICIAN_ACTIONS
+
+    rng = random.Random(seed)
+    base = dt.datetime(2024, 3, 1, 8, 0, 0)
+    # Made-up action rows: open snapshots, completed rows, ties on completion time.
+    rows = []
+    for i in range(150):
+        for _ in range(rng.randint(1, 4)):
+            done = None if rng.random() < 0.4 else base + dt.timedelta(minutes=rng.choice([10, 20, 20, 30]))
+            rows.append((f"id{i}", rng.choice([1, 2, None]), "Rebalance", rng.choice(["7", "8", None]),
+                         base, done, 35.2, -97.4, None, None, float(rng.randint(0, 100))))
+    rng.shuffle(rows)
+    got = {r["technician_action_id"]: tuple(r) for r in fold_actions(spark.createDataFrame(rows, TECHNICIAN_ACTIONS)).collect()}
+
+    def key(row):
+        fields = (row[5],) + row[1:5] + row[6:]
+        return (row[5] is not None,) + tuple((0, 0) if v is None else (1, v) for v in fields)
+
+    expected = {}
+    for row in rows:
+        if row[0] not in expected or key(row) > key(expected[row[0]]):
+            expected[row[0]] = row
+    assert got == {k: tuple(v) for k, v in expected.items()}
