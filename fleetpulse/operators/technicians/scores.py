@@ -424,3 +424,20 @@ def cell_rebalance_balance(
         F.expr("count_if(arrival = 1) - count_if(arrival = 0) AS net_arrivals"),
         F.expr("max(value) AS value"),
     )
+
+
+def technician_action_times(actions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per technician and action type as written: completed actions and how long they took.
+
+    Minutes come from :func:`action_duration`; the median and 90th percentile
+    are ``percentile_approx`` sketches (rank error at most 1/accuracy), which
+    merge per task, so a crew account with many actions is no hot spot.
+    """
+    durations = action_duration(actions)
+    return durations.groupBy("technician_id", ACTION_TYPE).agg(
+        F.expr("count(1) AS actions"),
+        F.expr("avg(minutes) AS mean_minutes"),
+        F.expr(f"percentile_approx(minutes, 0.5, {int(accuracy)}) AS median_minutes"),
+        F.expr(f"percentile_approx(minutes, 0.9, {int(accuracy)}) AS p90_minutes"),
+        F.expr("count_if(minutes < 0) AS negative_durations"),
+    )

@@ -75,6 +75,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "technician_move_outcomes": technicians.technician_move_outcomes,
     "cell_swap_load": grid.cell_swap_load,
     "cell_rebalance_balance": technicians.cell_rebalance_balance,
+    "technician_action_times": technicians.technician_action_times,
 }
 
 

@@ -118,3 +118,8 @@ def cell_rebalance_balance(spark: SparkSession, tables_dir: str, cell_size_mdeg:
     """Rebalances leaving and arriving per cell, with the cell's revenue value."""
     t = FleetTables(spark, tables_dir)
     return tech.cell_rebalance_balance(t.rides, t.technician_actions, cell_size_mdeg, hours)
+
+
+def technician_action_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each technician's completed actions take, per action type."""
+    return tech.technician_action_times(FleetTables(spark, tables_dir).technician_actions)

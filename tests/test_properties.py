@@ -344,3 +344,20 @@ def test_cell_rebalance_balance_counts_both_ends(spark, sf001):
         departures[k] = departures.get(k, 0) + 1
     for r in got.itertuples():
         assert r.departures == departures.get(key(r.lat_idx, r.lon_idx), 0)
+
+
+def test_technician_action_times_match_durations(spark, sf001):
+    durations = technicians.action_duration(spark, sf001).toPandas()
+    got = technicians.technician_action_times(spark, sf001).toPandas()
+    assert int(got.actions.sum()) == len(durations)
+    durations["t"] = durations.technician_id.fillna("<null>")
+    durations["k"] = durations.technician_action_type.fillna("<null>")
+    for row in got.itertuples():
+        group = durations[(durations.t == (row.technician_id or "<null>")) & (durations.k == (row.technician_action_type or "<null>"))]
+        values = np.sort(group.minutes.to_numpy())
+        assert row.actions == len(values)
+        assert row.mean_minutes == pytest.approx(values.mean())
+        for p, v in ((0.5, row.median_minutes), (0.9, row.p90_minutes)):
+            assert v in set(values)
+            assert (values <= v).sum() >= (p - 0.01) * len(values)
+            assert (values < v).sum() <= (p + 0.01) * len(values)
