@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterable
+from itertools import accumulate, chain, islice
 
 import numpy as np
 
@@ -40,10 +41,10 @@ class ChunkTable:
             rows.extend(map(self._rows.__getitem__, chunks))
             ends.append(len(rows))
         if len(self._rows) > known:
-            new = list(self._rows)[known:] if known else list(self._rows)
-            for values in self._encode(new):
-                self._values.extend(values)
-                self._ends.append(len(self._values))
+            new = list(islice(self._rows, known, None))
+            values = list(self._encode(new))
+            self._ends.extend(accumulate(map(len, values), initial=self._ends.pop()))
+            self._values.extend(chain.from_iterable(values))
         bounds = np.frombuffer(self._ends, np.int64)
         picked = np.frombuffer(rows, np.int64) if rows else np.zeros(0, np.int64)
         first, sizes = bounds[picked], bounds[picked + 1] - bounds[picked]

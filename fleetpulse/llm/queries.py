@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .frames import fresh_folder
+from .language_id import predict, train
 from .sentencepieces import encode_and_decode
 from .sharding import shard_by_bytes
+from .token_counts import count_tokens
 from .token_files import read_documents, read_index, write_token_files
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -56,3 +59,18 @@ def token_id_files(spark: SparkSession, tables_dir: str, end_id: int = 2) -> Dat
     return read_documents(read_index(spark, folder)).selectExpr(
         "doc_id", "start", "cast(octet_length(ids) / 4 as long) as n_tokens", "crc32(ids) as ids_crc32"
     )
+
+
+def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and greedy word-piece tokens of every document."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    return count_tokens(docs, tokenizer_file(PIECE_MODEL)).drop("text")
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, from a model that never sees the held-out quarter."""
+    docs = documents(spark, tables_dir).withColumn(
+        "held_out", F.expr("coalesce(crc32(cast(doc_id as string)) % 4 = 2, false)")
+    )
+    model = train(docs.where("doc_id is not null and not held_out"), tokenizer_file(PIECE_MODEL))
+    return predict(docs.select("doc_id", "held_out", "text"), model).drop("text")

@@ -8,6 +8,8 @@ decompresses only the documents it wants.
 
 from __future__ import annotations
 
+import functools
+import re
 import struct
 import zlib
 
@@ -25,16 +27,36 @@ SEEKABLE_MAGIC = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 
 
+# A word of lower-case Latin letters that normalisation leaves alone, and the punctuation after it.
+_PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,;:!?]*)")
+
+
 def text_encoder(tokenizer_path: str) -> ChunkTable:
-    """Encodes words (UTF-8, ASCII lower case) with a tokenizer that treats white space as a border."""
-    from tokenizers import Tokenizer
+    """Encodes words (UTF-8, ASCII lower case) with a tokenizer that treats white space as a border.
+
+    Plain words, nearly all of a text, go straight to the tokenizer's merge
+    model, in its byte alphabet; the normaliser and the pattern splitter, which
+    would change nothing in them, see only the other words.
+    """
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
+    merge = tokenizer.model.tokenize
+    alphabet = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    letters = str.maketrans({c: alphabet.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
+
+    @functools.lru_cache(10_000)
+    def marks(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(words: list[bytes]):
-        for start in range(0, len(words), 10_000):
-            part = [word.decode() for word in words[start : start + 10_000]]
-            yield from (found.ids for found in tokenizer.encode_batch_fast(part, add_special_tokens=False))
+        for word in words:
+            text = word.decode()
+            if plain := _PLAIN_WORD.fullmatch(text):
+                ids = [token.id for token in merge(plain[1] if text.isascii() else plain[1].translate(letters))]
+                yield ids + marks(plain[2]) if plain[2] else ids
+            else:
+                yield tokenizer.encode(text, add_special_tokens=False).ids
 
     return ChunkTable(encode)
 
