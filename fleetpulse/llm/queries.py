@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from .frames import fresh_folder
 from .language_id import predict, train
+from .quality_rules import judge, references
 from .sentencepieces import encode_and_decode
 from .sharding import shard_by_bytes
 from .token_counts import count_tokens
@@ -74,3 +75,9 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     model = train(docs.where("doc_id is not null and not held_out"), tokenizer_file(PIECE_MODEL))
     return predict(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts, distances from the language references and the verdict for every document."""
+    docs = documents(spark, tables_dir)
+    return judge(docs.select("doc_id", "text"), references(docs)).drop("text")
