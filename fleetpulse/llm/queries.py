@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .frames import fresh_folder
+from .frames import fresh_folder, settle
 from .language_id import predict, train
 from .quality_rules import judge, references
 from .sentencepieces import encode_and_decode
 from .sharding import shard_by_bytes
+from .simhash import add_fingerprints, group_near_duplicates
 from .token_counts import count_tokens
 from .token_files import read_documents, read_index, write_token_files
 
@@ -81,3 +82,11 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts, distances from the language references and the verdict for every document."""
     docs = documents(spark, tables_dir)
     return judge(docs.select("doc_id", "text"), references(docs)).drop("text")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest id among its near-duplicates."""
+    marked = settle(add_fingerprints(documents(spark, tables_dir).select("doc_id", "text")).drop("text"))
+    return group_near_duplicates(marked).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
