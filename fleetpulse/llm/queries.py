@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .decontaminate import find_leaks
 from .frames import fresh_folder, settle
 from .language_id import predict, train
 from .quality_rules import judge, references
@@ -90,3 +91,16 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_near_duplicates(marked).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat benchmark passages, and of which items."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return find_leaks(documents(spark, tables_dir).select("doc_id", "text"), benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "cast(size(items) as long) as n_items",
+        "sha2(array_join(items, ','), 256) as items_sha256",
+        "n_hit > 0 as contaminated",
+    )
