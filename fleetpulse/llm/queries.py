@@ -11,6 +11,7 @@ from .decontaminate import find_leaks
 from .frames import fresh_folder, settle
 from .language_id import predict, train
 from .quality_rules import judge, references
+from .repeats import remove_repeats
 from .sentencepieces import encode_and_decode
 from .sharding import shard_by_bytes
 from .simhash import add_fingerprints, group_near_duplicates
@@ -104,3 +105,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sha2(array_join(items, ','), 256) as items_sha256",
         "n_hit > 0 as contaminated",
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats 200 bytes or more found elsewhere, and a digest of the rest."""
+    return remove_repeats(documents(spark, tables_dir).select("doc_id", "text")).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256) as kept_sha256"
+    )
