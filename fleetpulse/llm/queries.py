@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .chat_windows import format_conversations, read_conversations
 from .decontaminate import find_leaks
 from .frames import fresh_folder, settle
 from .language_id import predict, train
@@ -112,3 +113,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeats(documents(spark, tables_dir).select("doc_id", "text")).selectExpr(
         "doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256) as kept_sha256"
     )
+
+
+def conversation_windows(turns: DataFrame) -> DataFrame:
+    """Format conversations as training windows and digest what the windows give back."""
+    return read_conversations(format_conversations(turns, tokenizer_file(PIECE_MODEL)))

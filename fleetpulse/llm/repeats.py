@@ -88,11 +88,11 @@ def shared_extents(grams, left, right, copies, length: int) -> tuple[np.ndarray,
     return np.maximum(most, 0), np.where(most < 0, 0, length - least)
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", as_text: bool = False) -> DataFrame:
     """Append each text's bytes without repeated passages.
 
     Added are ``kept binary`` (UTF-8; a character cut in two keeps its other
-    bytes), ``n_bytes long``, ``n_removed long`` and ``n_spans long`` (removed
+    bytes; with ``as_text`` a string without such rests), ``n_bytes long``, ``n_removed long`` and ``n_spans long`` (removed
     runs). All occurrences of a repeated string go, overlapping ones and those
     within one text included; strings never cross texts. A null text counts as
     empty, and texts shorter than ``length`` stay whole. Repeated rows repeat
@@ -219,10 +219,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
                 sizes.append(len(raw))
                 removed.append(len(raw) - len(kept[-1]))
                 runs.append(n)
-            return [kept, sizes, removed, runs]
+            return [[k.decode(errors="ignore") for k in kept] if as_text else kept, sizes, removed, runs]
 
         return compute
 
-    added = "kept binary, n_bytes long, n_removed long, n_spans long"
+    added = f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long"
     cut = append_columns(spread.join(spans, KEYS, "left"), added, start, text)
     return cut.select(*without(docs, ["kept", "n_bytes", "n_removed", "n_spans"]), "kept", "n_bytes", "n_removed", "n_spans")
