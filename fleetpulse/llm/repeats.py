@@ -26,6 +26,8 @@ from .string_sort import sort_strings
 GRAM = 32
 _MIX = 0x9E3779B97F4A7C15
 KEYS = ["text_key", "text_check"]
+# Surroundings that a task holds before it passes them on.
+MOST_ROWS = 50_000
 
 
 def _extreme(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -123,41 +125,51 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", as_te
     anchored = spread.join(places, KEYS)
 
     def gather(with_text):
+        """Rows for all anchors, or with ``with_text`` for the distinct surroundings in a task."""
+        if with_text:
+            names = ["gram", "around", "before", "after", "n"]
+            types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64()]
+        else:
+            names = [*KEYS, "place", "gram", "around"]
+            types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+
         def run(batches):
             from xxhash import xxh3_64_intdigest
 
+            rows: dict = {}
+
+            def filled():
+                columns = zip(*rows.values(), strict=True)
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(column, t) for column, t in zip(columns, types, strict=True)], names
+                )
+
             for batch in batches:
-                for part in slices(batch, text) if batch.num_rows else ():
-                    rows: dict = {}
-                    columns = (part.column(c).to_pylist() for c in (*KEYS, text, "places"))
-                    for key, check, raw, at in zip(*columns, strict=True):
-                        raw = raw.encode()
-                        for place in at:
-                            start, stop = max(0, place - reach), place + length
-                            around = xxh3_64_intdigest(raw[start:stop], place - start) - (1 << 63)
-                            gram = xxh3_64_intdigest(raw[place : place + GRAM]) - (1 << 63)
-                            if not with_text:
-                                rows[key, check, place] = (key, check, place, gram, around)
-                            elif (gram, around) in rows:
-                                rows[gram, around][-1] += 1
-                            else:
-                                rows[gram, around] = [gram, around, raw[start:place], raw[place:stop], 1]
-                    names = ["gram", "around", "before", "after", "n"] if with_text else [*KEYS, "place", "gram", "around"]
-                    types = (
-                        [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64()]
-                        if with_text
-                        else [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-                    )
-                    if rows:
-                        data = zip(*rows.values(), strict=True)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(column, t) for column, t in zip(data, types, strict=True)], names
-                        )
+                columns = (batch.column(c) for c in (*KEYS, text, "places"))
+                for key, check, raw, at in zip(*columns, strict=True):
+                    key, check, raw = key.as_py(), check.as_py(), raw.as_py().encode()
+                    for place in at.values.to_numpy().tolist():
+                        start, stop = max(0, place - reach), place + length
+                        around = xxh3_64_intdigest(raw[start:stop], place - start) - (1 << 63)
+                        gram = xxh3_64_intdigest(raw[place : place + GRAM]) - (1 << 63)
+                        if not with_text:
+                            rows[key, check, place] = (key, check, place, gram, around)
+                        elif (gram, around) in rows:
+                            rows[gram, around][-1] += 1
+                        else:
+                            rows[gram, around] = [gram, around, raw[start:place], raw[place:stop], 1]
+                    if len(rows) >= MOST_ROWS:
+                        yield filled()
+                        rows.clear()
+            if rows:
+                yield filled()
 
         return run
 
+    # Tasks have counted equal surroundings already, so one exchange by gram is enough.
     surroundings = (
         anchored.mapInArrow(gather(True), "gram long, around long, before binary, after binary, n long")
+        .repartition("gram")
         .groupBy("gram", "around", "before", "after")
         .agg(F.sum("n").alias("n"))
     )
@@ -192,9 +204,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", as_te
             yield extents(pa.Table.from_batches(kept).combine_chunks())
 
     extents = (
-        surroundings.repartition("gram")
-        .sortWithinPartitions("gram")
-        .mapInArrow(compare, "gram long, around long, before int, after int")
+        surroundings.sortWithinPartitions("gram").mapInArrow(
+            compare, "gram long, around long, before int, after int"
+        )
     )
     spans = (
         anchored.mapInArrow(gather(False), "text_key long, text_check int, place int, gram long, around long")
