@@ -101,7 +101,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", as_te
     each other. Input columns with the added names are replaced.
     """
     reach = length - GRAM
-    keyed = docs.withColumns(
+    added = ["kept", "n_bytes", "n_removed", "n_spans"]
+    named = without(docs, added)
+    # Columns are numbered meanwhile, so that their names cannot clash with those used here.
+    numbered = {name.lower(): f"column{i}" for i, name in enumerate(docs.columns)}
+    text = numbered[text.lower()]
+    keyed = docs.toDF(*numbered.values()).withColumns(
         {KEYS[0]: F.xxhash64(F.coalesce(text, F.lit(""))), KEYS[1]: F.hash(F.coalesce(text, F.lit("")))}
     )
 
@@ -235,6 +240,6 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", as_te
 
         return compute
 
-    added = f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long"
-    cut = append_columns(spread.join(spans, KEYS, "left"), added, start, text)
-    return cut.select(*without(docs, ["kept", "n_bytes", "n_removed", "n_spans"]), "kept", "n_bytes", "n_removed", "n_spans")
+    types = f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long"
+    cut = append_columns(spread.join(spans, KEYS, "left"), types, start, text)
+    return cut.select(*(numbered[name.lower()] for name in named), *added).toDF(*named, *added)

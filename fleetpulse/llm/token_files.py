@@ -61,6 +61,14 @@ def text_encoder(tokenizer_path: str) -> ChunkTable:
     return ChunkTable(encode)
 
 
+def folded_words(text: str | None) -> list[bytes]:
+    """Words of ``text`` in ASCII lower case, save those that may hold a special token, whose case counts."""
+    raw = (text or "").encode()
+    if b"<|" in raw:
+        return [word if b"<|" in word else word.lower() for word in raw.split()]
+    return raw.lower().split()
+
+
 def seek_table(frames: list[tuple[int, int, int]]) -> bytes:
     """The closing skippable frame for (compressed size, size, checksum) of every frame."""
     body = b"".join(struct.pack("<III", *frame) for frame in frames)
@@ -120,7 +128,7 @@ def write_token_files(
                     store.create_dir(path.rpartition("/")[0], recursive=True)
                     out = store.open_output_stream(path, compression=None)
                 texts = rows.column("text").to_pylist()
-                ids, ends = table.encode((t or "").encode().lower().split() for t in texts)
+                ids, ends = table.encode(map(folded_words, texts))
                 n, sizes, at = len(texts), np.diff(ends) + 1, len(frames)
                 for a, b in zip(ends[:-1], ends[1:], strict=True):
                     raw = np.append(ids[a:b], end_id).astype("<u4").tobytes()
