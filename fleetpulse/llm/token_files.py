@@ -31,9 +31,12 @@ HAS_CHECKSUMS = 0x80
 _PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,;:!?]*)")
 
 
+@functools.lru_cache(1)
 def text_encoder(tokenizer_path: str) -> ChunkTable:
     """Encodes words (UTF-8, ASCII lower case) with a tokenizer that treats white space as a border.
 
+    A Python worker keeps its table of words from task to task.
+
     Plain words, nearly all of a text, go straight to the tokenizer's merge
     model, in its byte alphabet; the normaliser and the pattern splitter, which
     would change nothing in them, see only the other words.
@@ -58,7 +61,7 @@ def text_encoder(tokenizer_path: str) -> ChunkTable:
             else:
                 yield tokenizer.encode(text, add_special_tokens=False).ids
 
-    return ChunkTable(encode)
+    return ChunkTable(encode, most=1_000_000)
 
 
 def folded_words(text: str | None) -> list[bytes]:
