@@ -47,10 +47,6 @@ def snap_index(column: str, cell_size_mdeg: int) -> Column:
     return F.expr(snap_sql(column, cell_size_mdeg))
 
 
-def cell_centre(index: Column, cell_size_mdeg: int) -> Column:
-    return index * F.lit(cell_size_degrees(cell_size_mdeg))
-
-
 def cell_sql(lat: str, lon: str, cell_size_mdeg: int, prefix: str = "") -> list[str]:
     """SQL select items for ``{prefix}lat_idx`` and ``{prefix}lon_idx``."""
     return [
@@ -85,15 +81,6 @@ def cell_bounds_columns(cell_size_mdeg: int) -> list[Column]:
     ]
 
 
-def same_cell(left_prefix: str, right_prefix: str, left=None, right=None) -> Column:
-    """Null-safe equality of two cells, so the NULL cell matches itself."""
-    lcol = (lambda c: left[c]) if left is not None else F.col
-    rcol = (lambda c: right[c]) if right is not None else F.col
-    return lcol(f"{left_prefix}lat_idx").eqNullSafe(rcol(f"{right_prefix}lat_idx")) & lcol(
-        f"{left_prefix}lon_idx"
-    ).eqNullSafe(rcol(f"{right_prefix}lon_idx"))
-
-
 def hour_range_sql(ts: str, hours: tuple[int, int]) -> str | None:
     """SQL keeping start hours (0-23) within ``[min(hours), max(hours)]``, both ends included.
 
@@ -106,12 +93,6 @@ def hour_range_sql(ts: str, hours: tuple[int, int]) -> str | None:
     return f"hour(`{ts}`) BETWEEN {lo} AND {hi}"
 
 
-def hour_in_range(ts: Column, hours: tuple[int, int]) -> Column:
-    """Column form of :func:`hour_range_sql` over a timestamp column."""
-    lo, hi = min(hours), max(hours)
-    return F.hour(ts).between(F.lit(int(lo)), F.lit(int(hi)))
-
-
 def snap_by_size_sql(column: str, size_column: str = "cell_size_mdeg") -> str:
     """:func:`snap_sql` with the cell size in millidegrees taken from a column, for size sweeps."""
     size = f"(CAST(`{size_column}` AS DOUBLE) / 1000D)"
@@ -120,5 +101,7 @@ def snap_by_size_sql(column: str, size_column: str = "cell_size_mdeg") -> str:
 
 def fan_out_sizes(df: DataFrame, sizes) -> DataFrame:
     """One copy of each row per cell size, in column ``cell_size_mdeg``."""
-    sizes = [int(cell_size_degrees(s) * 1000) for s in sizes]
+    for size in sizes:
+        cell_size_degrees(size)  # refuses sizes that make no cell
+    sizes = [int(size) for size in sizes]
     return df.withColumn("cell_size_mdeg", F.explode(F.array(*[F.lit(s) for s in sizes])))

@@ -28,11 +28,6 @@ def from_micro(total: Column) -> Column:
     return total / F.lit(float(MICRO))
 
 
-def exact_sum(x: Column) -> Column:
-    """Sum of the non-NULL values, exact to a millionth; NULL over no values."""
-    return from_micro(F.sum(micro_units(x)))
-
-
 def exact_sum_or_zero(x: Column) -> Column:
     """Sum of the non-NULL values, exact to a millionth; 0 over no values."""
     return from_micro(F.coalesce(F.sum(micro_units(x)), F.lit(0)))

@@ -57,8 +57,3 @@ def t_quantile_975(df: Column) -> Column:
         .when(df <= len(T_975_TABLE), F.element_at(table, df.cast("int")))
         .otherwise(expansion)
     )
-
-
-def one_decimal_text(value: Column) -> Column:
-    """Value rounded to one decimal, without a trailing ``.0`` or an exponent."""
-    return F.call_function("format_number", value, F.lit("0.#"))

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +35,7 @@ from fleetpulse.operators.prepare import (
     distinct_rides,
     ride_filter,
 )
+from fleetpulse.sources.storage import materialize
 
 MEAN_DAILY_REVENUE = "Mean Daily Revenue"
 MEAN_RIDE_DISTANCE = "Mean Ride Distance"
@@ -217,26 +217,6 @@ def cell_swaps(actions: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE) -> DataFr
 # ---------------------------------------------------------------- long table and map
 
 
-def cell_metric(
-    rides: DataFrame,
-    actions: DataFrame,
-    metric: str,
-    cell_size_mdeg: int = DEFAULT_SIZE,
-    hours=DEFAULT_HOURS,
-) -> DataFrame:
-    """One metric per cell as ``(lat_idx, lon_idx, value)``.
-
-    The metric is chosen before any aggregation, so asking for swaps never
-    scans rides and asking for a ride metric never scans actions.
-    """
-    if metric == MEAN_DAILY_BATTERY_SWAPS:
-        return cell_swaps(actions, cell_size_mdeg)
-    if metric not in RIDE_METRIC_COLUMNS:
-        raise ValueError(f"unknown cell metric {metric!r}; expected one of {CELL_METRICS}")
-    wide = cell_ride_metrics(rides, cell_size_mdeg, hours)
-    return wide.selectExpr(*CELL_KEYS, f"CAST({RIDE_METRIC_COLUMNS[metric]} AS DOUBLE) AS value")
-
-
 def cell_metrics(rides: DataFrame, actions: DataFrame, cell_size_mdeg: int = DEFAULT_SIZE, hours=DEFAULT_HOURS) -> DataFrame:
     """All six grid metrics as a long ``(cell, variable, value)`` table."""
     ride_long = unpivot_cell_metrics(cell_ride_metrics(rides, cell_size_mdeg, hours))
@@ -257,17 +237,17 @@ def map_layer(
 
     ``position`` places the value within the range of the layer (on natural
     logarithms when ``log_scale``), 0.5 when the range is a single value. The
-    per-cell tables are persisted (they are as small as the grid) and the
+    per-cell tables are checkpointed (they are as small as the grid) and the
     range is one aggregated row of them, so rides are read once.
     """
     if metric != MEAN_DAILY_BATTERY_SWAPS and metric not in RIDE_METRIC_COLUMNS:
         raise ValueError(f"unknown cell metric {metric!r}; expected one of {CELL_METRICS}")
-    wide = cell_ride_metrics(rides, cell_size_mdeg, hours).persist(StorageLevel.MEMORY_AND_DISK)
+    wide = materialize(cell_ride_metrics(rides, cell_size_mdeg, hours))
     if metric == MEAN_DAILY_BATTERY_SWAPS:
         layer = cell_swaps(actions, cell_size_mdeg)
     else:
         layer = wide.selectExpr(*CELL_KEYS, f"CAST({RIDE_METRIC_COLUMNS[metric]} AS DOUBLE) AS value")
-    layer = layer.selectExpr("*", f"{scaled_sql(log_scale)} AS scaled").persist(StorageLevel.MEMORY_AND_DISK)
+    layer = materialize(layer.selectExpr("*", f"{scaled_sql(log_scale)} AS scaled"))
     lo, hi = metric_range(layer)
     ranks = rank_cells(wide.selectExpr(*CELL_KEYS, "mean_daily_revenue AS value")).selectExpr(
         "lat_idx AS r_lat", "lon_idx AS r_lon", "cell_rank"

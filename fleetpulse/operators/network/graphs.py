@@ -18,7 +18,6 @@ from fleetpulse.operators import cells
 from fleetpulse.operators.prepare import distinct_rides, within_distance
 from fleetpulse.sources.storage import materialize
 
-MAX_ROUNDS = 500
 BLOCK_ROUNDS = 10
 
 
@@ -42,7 +41,7 @@ def adjacent_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def connected_zones(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_zones(members: DataFrame) -> DataFrame:
     """Zone label of each member: the member with the smallest ``(lon_idx, lat_idx)`` in its component.
 
     Min-label propagation along adjacency, with a pointer-jumping step each
@@ -51,7 +50,7 @@ def connected_zones(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
     """
     edges = materialize(adjacent_pairs(members))
     labels = materialize(members.select("lat_idx", "lon_idx", _label(F.col("lon_idx"), F.col("lat_idx")).alias("label")))
-    for _ in range(max_rounds):
+    while True:
         spread = edges.join(
             labels.select(F.col("lat_idx").alias("src_lat"), F.col("lon_idx").alias("src_lon"), "label"), ["src_lat", "src_lon"]
         ).select(F.col("dst_lat").alias("lat_idx"), F.col("dst_lon").alias("lon_idx"), "label")
@@ -68,8 +67,7 @@ def connected_zones(members: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFra
         )
         labels = jumped
         if changed.isEmpty():
-            break
-    return labels
+            return labels
 
 
 def revenue_zones(rides: DataFrame, threshold: float = 50.0, cell_size_mdeg: int = cells.DEFAULT_SIZE, hours=cells.DEFAULT_HOURS) -> DataFrame:
@@ -108,9 +106,7 @@ def flow_edges(rides: DataFrame, cell_size_mdeg: int = cells.DEFAULT_SIZE, max_m
     return snapped.groupBy("src_lat", "src_lon", "dst_lat", "dst_lon").agg(F.count(F.lit(1)).alias("w"))
 
 
-def flow_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
+def flow_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """PageRank of the cells in a weighted flow graph.
 
     Solves ``r(b) = (1 - d)/N + d * (sum_a r(a) w(a, b) / W(a) + D/N)``, where
@@ -123,6 +119,8 @@ def flow_rank(
     compared with the previous one, and the loop stops when the total
     change over a block falls below ``tolerance``.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("ranks settle only for a damping from 0 to below 1")
     out_weight = edges.groupBy("src_lat", "src_lon").agg(F.sum("w").alias("out_w"))
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Links by source cell and nodes by cell share one hash layout, so each
@@ -144,8 +142,7 @@ def flow_rank(
     d = float(damping)
     base = F.lit((1.0 - d) / n)
     x = materialize(nodes.withColumn("x", base))
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         previous = x
         for _ in range(BLOCK_ROUNDS):
             inflow = links.join(
@@ -156,7 +153,6 @@ def flow_rank(
             x = nodes.join(inflow.repartition(parts, "lat_idx", "lon_idx"), ["lat_idx", "lon_idx"], "left").select(
                 "lat_idx", "lon_idx", (base + F.lit(d) * F.coalesce("inflow", F.lit(0.0))).alias("x")
             )
-            rounds += 1
         x = materialize(x)
         change = x.join(previous.withColumnRenamed("x", "old"), ["lat_idx", "lon_idx"]).agg(
             F.sum(F.abs(F.col("x") - F.col("old")))

@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.joins import size_checked
 from fleetpulse.functions.stats import t_quantile_975
 from fleetpulse.operators.prepare import RIDE_START, distinct_rides, within_distance
+from fleetpulse.sources.storage import materialize
 
 GROUP = "vehicle_type"
 TREND_POINTS = 80
@@ -38,9 +38,9 @@ def typed_rides(rides: DataFrame, vehicle_types: DataFrame, columns: list[str],
     return kept.join(vehicle_types, "vehicle_id", "left")
 
 
-def price_points(rides: DataFrame, vehicle_types: DataFrame) -> DataFrame:
-    """Distance and charge of each ride up to 100 miles, with its vehicle type."""
-    typed = typed_rides(rides, vehicle_types, ["ride_distance_in_miles", "ride_charge_in_dollars"])
+def price_points(rides: DataFrame, vehicle_types: DataFrame, max_miles: float = 100.0) -> DataFrame:
+    """Distance and charge of each ride up to ``max_miles``, with its vehicle type."""
+    typed = typed_rides(rides, vehicle_types, ["ride_distance_in_miles", "ride_charge_in_dollars"], max_miles)
     return typed.select(GROUP, "ride_id", "ride_distance_in_miles", "ride_charge_in_dollars")
 
 
@@ -104,16 +104,16 @@ def histogram(points: DataFrame, u: Column, width: float = 1.0) -> DataFrame:
     """Counts per ``(vehicle_type, bin)`` with every bin in range zero-filled.
 
     Rides are first counted per type and raw bin ``ceil(u / width - 0.5)``,
-    keeping each bin's smallest value. Only that small table is persisted and
+    keeping each bin's smallest value. Only that small table is checkpointed and
     scanned for the lowest value and the bin range, and the lowest edge is
     folded into the lowest bin there, so the rides are read once.
     """
     values = points.select(GROUP, u.cast("double").alias("u")).where("u IS NOT NULL")
     w = repr(float(width))
-    raw = (
-        values.groupBy(GROUP, F.expr(f"CAST(ceil(u / {w}D - 0.5D) AS BIGINT) AS raw_bin"))
-        .agg(F.expr("count(1) AS n"), F.expr("min(u) AS low_u"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    raw = materialize(
+        values.groupBy(GROUP, F.expr(f"CAST(ceil(u / {w}D - 0.5D) AS BIGINT) AS raw_bin")).agg(
+            F.expr("count(1) AS n"), F.expr("min(u) AS low_u")
+        )
     )
     bounds = raw.agg(F.expr("min(low_u) AS m"), F.expr("max(raw_bin) AS top")).first()
     if bounds["m"] is None:
@@ -127,11 +127,8 @@ def histogram(points: DataFrame, u: Column, width: float = 1.0) -> DataFrame:
 
 def date_histogram(points: DataFrame, ts: Column) -> DataFrame:
     """Counts per ``(vehicle_type, calendar date)``, every date in range zero-filled."""
-    counts = (
-        points.select(GROUP, F.to_date(ts).alias("bin"))
-        .groupBy(GROUP, "bin")
-        .agg(F.expr("count(1) AS n"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    counts = materialize(
+        points.select(GROUP, F.to_date(ts).alias("bin")).groupBy(GROUP, "bin").agg(F.expr("count(1) AS n"))
     )
     bounds = counts.agg(F.expr("min(bin) AS lo"), F.expr("max(bin) AS hi")).first()
     if bounds["lo"] is None:
@@ -178,14 +175,69 @@ HISTOGRAM_VARIABLES = {
 }
 
 
-def ride_histogram(rides: DataFrame, vehicle_types: DataFrame, variable: str) -> DataFrame:
-    """Histogram of one ride variable by vehicle type; ``variable`` may also be ``date``."""
-    typed = typed_rides(rides, vehicle_types, [RIDE_START, "ride_distance_in_miles", "ride_charge_in_dollars"])
+def ride_histogram(
+    rides: DataFrame, vehicle_types: DataFrame, variable: str, bin_width: float = 1.0, max_miles: float = 100.0
+) -> DataFrame:
+    """Histogram of one ride variable by vehicle type; ``variable`` may also be ``date``, whose bins are days."""
+    columns = [RIDE_START, "ride_distance_in_miles", "ride_charge_in_dollars"]
+    typed = typed_rides(rides, vehicle_types, columns, max_miles)
     if variable == "date":
         return date_histogram(typed, F.col(RIDE_START))
     if variable not in HISTOGRAM_VARIABLES:
         raise ValueError(f"unknown ride variable {variable!r}")
-    return histogram(typed, HISTOGRAM_VARIABLES[variable]())
+    return histogram(typed, HISTOGRAM_VARIABLES[variable](), bin_width)
+
+
+# The five ride variables of the ride chart, as SQL over a ride.
+CHART_VARIABLES = {
+    "hour": f"hour({RIDE_START})",
+    "day of week": f"dayofweek({RIDE_START})",
+    "day of year": f"datediff(to_date({RIDE_START}), DATE'1970-01-01')",
+    "ride distance": "ride_distance_in_miles",
+    "ride charge": "ride_charge_in_dollars",
+}
+
+
+def ride_histograms(
+    rides: DataFrame, vehicle_types: DataFrame, bin_width: float = 1.0, max_miles: float = 100.0
+) -> DataFrame:
+    """Stacked histograms of all five ride variables, from one pass over the rides.
+
+    Dates count as days since 1970. Every type that has a value of a variable
+    gets all of that variable's bins, the empty ones with 0.
+    """
+    width = float(bin_width)
+    columns = [RIDE_START, "ride_distance_in_miles", "ride_charge_in_dollars"]
+    pairs = ", ".join(f"'{name}', CAST({x} AS DOUBLE)" for name, x in CHART_VARIABLES.items())
+    values = (
+        typed_rides(rides, vehicle_types, columns, max_miles)
+        .selectExpr(GROUP, f"stack({len(CHART_VARIABLES)}, {pairs}) AS (ride_variable, x)")
+        .where("abs(x) < double('Infinity')")
+        .selectExpr("ride_variable", GROUP, f"x / {width!r}D AS u")
+    )
+    raw = materialize(
+        values.groupBy("ride_variable", GROUP, F.expr("CAST(ceil(u - 0.5D) AS BIGINT) AS bin")).agg(
+            F.expr("count(1) AS n"), F.expr("min(u) AS low_u")
+        )
+    )
+    found = raw.groupBy("ride_variable").agg(F.min("low_u"), F.max("bin")).collect()  # one row a variable
+    edges = [(name, math.floor(low - 0.5) + 1, top) for name, low, top in found]
+    spark = rides.sparkSession
+    bounds = F.broadcast(spark.createDataFrame(edges, "ride_variable string, low bigint, top bigint"))
+    counts = raw.join(bounds, "ride_variable").groupBy("ride_variable", GROUP, F.greatest("bin", "low").alias("bin"))
+    counts = counts.agg(F.sum("n").alias("n"))
+    groups = size_checked(raw.select("ride_variable", GROUP).distinct().join(bounds, "ride_variable"), max_rows=100_000)
+    first, last = min((e[1] for e in edges), default=0), max((max(e[1:]) for e in edges), default=-1)
+    bins = spark.range(first, last + 1).select(F.col("id").alias("bin"))
+    grid = bins.join(groups, F.expr("bin BETWEEN low AND greatest(low, top)"))
+    known = counts.toDF("_variable", "_group", "_bin", "n")
+    same = F.expr(f"ride_variable = _variable AND {GROUP} <=> _group AND bin = _bin")
+    filled = grid.join(known, same, "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    order = Window.partitionBy("ride_variable", "bin").orderBy(F.desc_nulls_first(GROUP))
+    stacked = filled.withColumn("y_max", F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return stacked.selectExpr(
+        "ride_variable", GROUP, "bin", f"bin * {width!r}D AS centre", "n", "y_max - n AS y_min", "y_max"
+    )
 
 
 def approx_ride_quantiles(points: DataFrame, accuracy: int = 10_000) -> DataFrame:

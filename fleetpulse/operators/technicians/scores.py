@@ -238,17 +238,6 @@ def technician_workload_min_days(actions: DataFrame, k: int = 3) -> DataFrame:
     return technician_workload(actions).where(F.col("days_worked") >= F.lit(int(k)))
 
 
-def metric_ordinal(variable: Column) -> Column:
-    """Position of a metric among the nine (1-based); NULL for an unknown name."""
-    names = F.array(*[F.lit(n) for n in TECHNICIAN_METRICS])
-    return F.nullif(F.array_position(names, variable), F.lit(0)).cast("int")
-
-
-def metric_name(statistic: str, action_type: Column) -> Column:
-    """``"<statistic> <type>s"``, e.g. ``Mean Daily Battery Swaps``."""
-    return F.concat(F.lit(statistic + " "), action_type, F.lit("s"))
-
-
 def technician_metrics(
     rides: DataFrame,
     actions: DataFrame,
@@ -289,12 +278,21 @@ def technician_metrics(
 
 def header_label(variable: Column, separator: str = "<br>") -> Column:
     """Metric name with every space replaced by ``separator``, for narrow table headers."""
-    return F.regexp_replace(variable, " ", separator)
+    return F.replace(variable, F.lit(" "), F.lit(separator))
 
 
-def sort_technician_metrics(long: DataFrame) -> DataFrame:
-    """Long scorecard ordered by technician id as text ('10' before '2'), then metric order."""
-    return long.orderBy(F.asc_nulls_last("technician_id"), F.asc_nulls_last("ordinal"))
+def technician_scorecard(
+    rides: DataFrame, actions: DataFrame, exclude_low_contributors: bool = True, separator: str = "<br>", **params
+) -> DataFrame:
+    """Long scorecard in display order, with wrapped headers.
+
+    ``row_pos`` counts by technician id as text ('10' before '2', NULL last),
+    then in metric order.
+    """
+    long = technician_metrics(rides, actions, exclude_low_contributors, **params)
+    numbered = global_row_number(long, [F.asc_nulls_last("technician_id"), F.asc("ordinal")], "row_pos")
+    header = header_label(F.col("variable"), separator).alias("header")
+    return numbered.select("row_pos", "technician_id", "variable", "ordinal", header, "value")
 
 
 def pivot_technician_metrics(long: DataFrame) -> DataFrame:

@@ -76,6 +76,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "cell_swap_load": grid.cell_swap_load,
     "cell_rebalance_balance": technicians.cell_rebalance_balance,
     "technician_action_times": technicians.technician_action_times,
+    "technician_scorecard": technicians.technician_scorecard,
+    "ride_histograms": ride_stats.ride_histograms,
+    "vehicle_last_position": activity.vehicle_last_position,
+    "rider_retention": activity.rider_retention,
 }
 
 

@@ -1,7 +1,7 @@
 """Refresh every dashboard output for one parameter set.
 
-Each output is written as Parquet to its own folder under ``output_dir`` (by
-default a fresh folder in the shared checkpoint location). The returned
+Each run writes every output as Parquet to a folder of its own under
+``output_dir`` (by default in the shared checkpoint location). The returned
 DataFrame lists the outputs with their folders and row counts.
 """
 
@@ -51,10 +51,10 @@ def dashboard_outputs(
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None, **params) -> DataFrame:
     """Write every dashboard output to its own folder; list ``(output, path, rows)``."""
-    target = output_dir or storage.fresh_dir(spark, "dashboard")
+    target = storage.run_dir(spark, "dashboard", output_dir)
     written = []
     for name, df in dashboard_outputs(spark, tables_dir, **params).items():
         path = f"{target}/{name}"
-        storage.write_once(df, path)
+        storage.write_new(df, path)
         written.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(written, "output string, path string, rows bigint")

@@ -7,6 +7,7 @@ the result equals a one-off ingest of the whole table whatever the split.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,21 @@ from pyspark.sql import functions as F
 from fleetpulse.sources import FleetTables, storage
 from fleetpulse.streaming import merge
 
-CHUNK_BITS = 12
-
-
-def row_order_batches(df: DataFrame, batches: int) -> Iterator[DataFrame]:
-    """Split ``df`` into ``batches`` parts by position: runs of 4,096 rows in scan order, dealt round robin."""
-    numbered = df.withColumn("_batch", F.pmod(F.shiftright(F.monotonically_increasing_id(), CHUNK_BITS), F.lit(int(batches))))
+def row_order_batches(table: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """Split a stored Parquet table into ``batches`` consecutive parts of near-equal row counts.
+
+    Rows are taken by file name and by their place in the file; one row for
+    each file is gathered to number them.
+    """
+    places = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    placed = table.select("*", *places)
+    sizes = sorted(placed.groupBy("_file").count().collect())
+    starts = list(accumulate((n for _, n in sizes), initial=0))
+    firsts = [(file, start) for (file, _), start in zip(sizes, starts)]
+    numbered = placed.join(F.broadcast(table.sparkSession.createDataFrame(firsts, "_file string, _first long")), "_file")
+    part = f"(_first + _row) * {int(batches)} div {max(starts[-1], 1)}"
     for b in range(int(batches)):
-        yield numbered.where(F.col("_batch") == b).drop("_batch")
+        yield numbered.where(f"{part} = {b}").select(table.columns)
 
 
 def upsert_rides(spark: SparkSession, tables_dir: str, batches: int = 4, output_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Ingest and data-quality jobs.
 
-Ingest jobs write the curated table and its quarantine under ``output_dir``
-(by default a fresh folder in the shared checkpoint location) and return the
-curated table as read back from storage. A committed table already present
-at the target is kept as it is, so running a job again is harmless.
+Each run of an ingest job writes ``curated`` and ``quarantine`` tables to a new
+folder under ``output_dir`` (by default in the shared checkpoint location) and
+returns the curated table as read back from storage. Running a job again gives
+the tables of the current input; ``storage.latest_run`` finds the newest ones.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ def _with_reason(schema: StructType) -> StructType:
 
 
 def _ingest(spark, output_dir, name, curated, quarantine, curated_schema, quarantine_schema, partition_by=None):
-    target = output_dir or storage.fresh_dir(spark, f"ingest_{name}")
-    storage.write_once(quarantine, f"{target}/quarantine")
-    storage.write_once(curated, f"{target}/curated", partition_by, laid_out_already=True)
+    target = storage.run_dir(spark, f"ingest_{name}", output_dir)
+    storage.write_new(quarantine, f"{target}/quarantine")
+    storage.write_new(curated, f"{target}/curated", partition_by, laid_out_already=True)
     return storage.read(spark, f"{target}/curated", curated_schema)
 
 
@@ -69,8 +69,8 @@ def ingest_work_orders(spark: SparkSession, tables_dir: str, output_dir: str | N
 def load_data_dictionary(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The data dictionary as a table, with the fleet table each row documents."""
     table = q.dictionary_table(FleetTables(spark, tables_dir).data_dictionary)
-    target = output_dir or storage.fresh_dir(spark, "data_dictionary")
-    storage.write_once(table, target)
+    target = f"{storage.run_dir(spark, 'data_dictionary', output_dir)}/curated"
+    storage.write_new(table, target)
     schema = StructType([*DATA_DICTIONARY.fields, StructField("table_name", StringType(), True)])
     return storage.read(spark, target, schema)
 

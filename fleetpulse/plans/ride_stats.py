@@ -14,14 +14,14 @@ def _inputs(spark: SparkSession, tables_dir: str):
     return t.rides, size_checked(rs.vehicle_type_pairs(t.vehicles))
 
 
-def price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distance and charge of every ride up to 100 miles with its vehicle type."""
-    return rs.price_points(*_inputs(spark, tables_dir))
+def price_points(spark: SparkSession, tables_dir: str, max_miles: float = 100.0) -> DataFrame:
+    """Distance and charge of every ride up to ``max_miles`` (100) with its vehicle type."""
+    return rs.price_points(*_inputs(spark, tables_dir), max_miles)
 
 
-def price_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_fit(spark: SparkSession, tables_dir: str, max_miles: float = 100.0) -> DataFrame:
     """Least-squares fit of charge on distance per vehicle type."""
-    return rs.agg_price_fit(price_points(spark, tables_dir))
+    return rs.agg_price_fit(price_points(spark, tables_dir, max_miles))
 
 
 def price_trend(spark: SparkSession, tables_dir: str, points: int = rs.TREND_POINTS) -> DataFrame:
@@ -30,8 +30,8 @@ def price_trend(spark: SparkSession, tables_dir: str, points: int = rs.TREND_POI
 
 
 def _histogram(variable: str):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return rs.ride_histogram(*_inputs(spark, tables_dir), variable)
+    def job(spark: SparkSession, tables_dir: str, bin_width: float = 1.0, max_miles: float = 100.0) -> DataFrame:
+        return rs.ride_histogram(*_inputs(spark, tables_dir), variable, bin_width, max_miles)
 
     job.__name__ = f"histogram_{variable}"
     job.__doc__ = f"Ride counts by {variable.replace('_', ' ')}, split by vehicle type."
@@ -47,9 +47,18 @@ histogram_log10_charge = _histogram("log10_charge")
 histogram_date = _histogram("date")
 
 
-def histogram_stacked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hour histogram with the stacked bar extents of each vehicle type."""
-    return rs.stack_histogram(histogram_hour(spark, tables_dir))
+def histogram_stacked(
+    spark: SparkSession, tables_dir: str, variable: str = "hour", bin_width: float = 1.0, max_miles: float = 100.0
+) -> DataFrame:
+    """Histogram of a ride variable (the hour by default) with the stacked bar extents of each vehicle type."""
+    return rs.stack_histogram(rs.ride_histogram(*_inputs(spark, tables_dir), variable, bin_width, max_miles))
+
+
+def ride_histograms(
+    spark: SparkSession, tables_dir: str, bin_width: float = 1.0, max_miles: float = 100.0
+) -> DataFrame:
+    """Stacked histograms of all five ride variables at any bin width."""
+    return rs.ride_histograms(*_inputs(spark, tables_dir), bin_width, max_miles)
 
 
 def approx_ride_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

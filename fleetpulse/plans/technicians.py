@@ -64,22 +64,64 @@ def technician_workload_min_days(spark: SparkSession, tables_dir: str, k: int =
 
 
 def technician_metrics(
-    spark: SparkSession, tables_dir: str, exclude_low_contributors: bool = True, cell_size_mdeg: int = SIZE, hours=HOURS
+    spark: SparkSession,
+    tables_dir: str,
+    exclude_low_contributors: bool = True,
+    cell_size_mdeg: int = SIZE,
+    hours=HOURS,
+    min_rebalances: int = tech.MIN_REBALANCES,
 ) -> DataFrame:
     """Long scorecard behind the technician bar charts."""
     t = FleetTables(spark, tables_dir)
     return tech.technician_metrics(
-        t.rides, t.technician_actions, exclude_low_contributors, cell_size_mdeg=cell_size_mdeg, hours=hours
+        t.rides,
+        t.technician_actions,
+        exclude_low_contributors,
+        min_rebalances=min_rebalances,
+        cell_size_mdeg=cell_size_mdeg,
+        hours=hours,
+    )
+
+
+def technician_scorecard(
+    spark: SparkSession,
+    tables_dir: str,
+    exclude_low_contributors: bool = True,
+    min_rebalances: int = tech.MIN_REBALANCES,
+    separator: str = "<br>",
+    cell_size_mdeg: int = SIZE,
+    hours=HOURS,
+) -> DataFrame:
+    """Technician metrics in display order, with wrapped column headers."""
+    t = FleetTables(spark, tables_dir)
+    return tech.technician_scorecard(
+        t.rides,
+        t.technician_actions,
+        exclude_low_contributors,
+        separator,
+        min_rebalances=min_rebalances,
+        cell_size_mdeg=cell_size_mdeg,
+        hours=hours,
     )
 
 
 def technician_table(
-    spark: SparkSession, tables_dir: str, exclude_low_contributors: bool = True, cell_size_mdeg: int = SIZE, hours=HOURS
+    spark: SparkSession,
+    tables_dir: str,
+    exclude_low_contributors: bool = True,
+    cell_size_mdeg: int = SIZE,
+    hours=HOURS,
+    min_rebalances: int = tech.MIN_REBALANCES,
 ) -> DataFrame:
     """Wide scorecard, one row per technician."""
     t = FleetTables(spark, tables_dir)
     return tech.technician_table(
-        t.rides, t.technician_actions, exclude_low_contributors, cell_size_mdeg=cell_size_mdeg, hours=hours
+        t.rides,
+        t.technician_actions,
+        exclude_low_contributors,
+        min_rebalances=min_rebalances,
+        cell_size_mdeg=cell_size_mdeg,
+        hours=hours,
     )
 
 

@@ -8,9 +8,10 @@ it creates, and merges only append, so no job deletes data it did not write.
 
 from __future__ import annotations
 
+import tempfile
+import time
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,23 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/fleetpulse/{name}/{uuid.uuid4().hex}"
 
 
+def run_dir(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
+    """A new folder for one run's tables, under ``output_dir`` or the shared folder.
+
+    Names sort by time, so a later run never meets an earlier one's files, and
+    an unfinished run is no obstacle to the next.
+    """
+    home = output_dir.rstrip("/") if output_dir else f"{shared_root(spark)}/fleetpulse/{name}"
+    return f"{home}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, output_dir: str, table: str) -> str | None:
+    """Folder of ``table`` from the newest run under ``output_dir`` that finished writing it."""
+    fs, home = _fs_path(spark, output_dir)
+    runs = sorted((str(found.getPath()) for found in fs.listStatus(home)), reverse=True) if fs.exists(home) else []
+    return next((f"{run}/{table}" for run in runs if is_complete_table(spark, f"{run}/{table}")), None)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -57,23 +75,18 @@ def laid_out(df: DataFrame, partition_by: list[str] | None, spread_by: list[str]
     return df.repartitionByRange(*partition_by, *(spread_by or []))
 
 
-def write_once(
+def write_new(
     df: DataFrame,
     path: str,
     partition_by: list[str] | None = None,
     spread_by: list[str] | None = None,
     laid_out_already: bool = False,
 ) -> None:
-    """Write ``df`` as Parquet at ``path`` unless a committed table is already there.
+    """Write ``df`` as Parquet at ``path``, which must be new.
 
-    A second run with the same input therefore leaves the table unchanged,
-    and an existing table is never overwritten. ``laid_out_already`` skips
-    the range layout for a DataFrame its producer already partitioned by
-    ``partition_by``.
+    ``laid_out_already`` skips the range layout for a DataFrame its producer
+    already partitioned by ``partition_by``.
     """
-    spark = df.sparkSession
-    if is_complete_table(spark, path):
-        return
     ready = df if laid_out_already else laid_out(df, partition_by, spread_by)
     writer = ready.write.mode("errorifexists")
     if partition_by:
@@ -100,12 +113,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     Uses a reliable ``checkpoint()`` into the session's checkpoint folder, so
-    later stages read the same rows even if an executor is lost. A session
-    without a checkpoint folder gets a persisted copy instead, which keeps
-    small ad-hoc sessions working.
+    later stages read the same rows even if an executor is lost. The copy
+    belongs to this call alone: unlike a cached table it never answers a later
+    query. A local trial session without a checkpoint folder gets a temporary one.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint()
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fleetpulse-checkpoints-"))
+    return df.checkpoint()

@@ -50,7 +50,7 @@ def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("nullValue", "NA")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", name == "data_dictionary")  # other exports have one row a line, so a file can be split
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)

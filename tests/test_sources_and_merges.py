@@ -62,7 +62,7 @@ def test_csv_exports_parse_quotes_missing_values_and_any_column_order(spark):
     assert str(row["completed_date"]) == "2023-09-04" and row["technician_id"] == "7"
 
 
-def test_ingest_twice_to_the_same_place_changes_nothing(spark, sf0001):
+def test_ingest_twice_to_the_same_place_gives_the_same_table(spark, sf0001):
     target = storage.fresh_dir(spark, "test_ingest")
     first = quality.ingest_rides(spark, sf0001, target).toPandas()
     again = quality.ingest_rides(spark, sf0001, target)
@@ -77,6 +77,8 @@ def test_ride_merge_is_split_independent_and_replay_safe(spark, sf0001, batches)
     target = storage.fresh_dir(spark, "test_upsert_rides")
     once = merges.upsert_rides(spark, sf0001, batches, target).toPandas()
     rides = FleetTables(spark, sf0001).rides
+    sizes = [part.count() for part in merges.row_order_batches(rides, batches)]
+    assert sum(sizes) == rides.count() and max(sizes) - min(sizes) <= 1
     for part in merges.row_order_batches(rides, batches):
         merge.merge_rides(part, f"{target}/curated", f"{target}/quarantine")
     assert_same_rows(merge.read_rides(spark, f"{target}/curated"), once)
