@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import append_columns, slices, without
+from .frames import append_columns, settle, slices, without
 from .string_sort import sort_strings
 
 GRAM = 32
 _MIX = 0x9E3779B97F4A7C15
 KEYS = ["text_key", "text_check"]
+# A text with more than this share of the rows has its copies dealt over several tasks.
+HOT_SHARE, LEAST_COPIES, HOT_PARTS = 1e-4, 100, 64
 # Surroundings that a task holds before it passes them on.
 MOST_ROWS = 50_000
 
@@ -94,8 +96,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", as_te
     """Append each text's bytes without repeated passages.
 
     Added are ``kept binary`` (UTF-8; a character cut in two keeps its other
-    bytes; with ``as_text`` a string without such rests), ``n_bytes long``, ``n_removed long`` and ``n_spans long`` (removed
-    runs). All occurrences of a repeated string go, overlapping ones and those
+    bytes; with ``as_text`` a string without such rests), ``n_bytes long``,
+    ``n_removed long`` and ``n_spans long`` (removed runs). All occurrences of a repeated string go, overlapping ones and those
     within one text included; strings never cross texts. A null text counts as
     empty, and texts shorter than ``length`` stay whole. Repeated rows repeat
     each other. Input columns with the added names are replaced.
@@ -110,6 +112,16 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", as_te
         {KEYS[0]: F.xxhash64(F.coalesce(text, F.lit(""))), KEYS[1]: F.hash(F.coalesce(text, F.lit("")))}
     )
 
+    # At most 1 / HOT_SHARE texts can be this frequent, which bounds the broadcast.
+    copies = max(LEAST_COPIES, int(docs.count() * HOT_SHARE))
+    frequent = keyed.groupBy(*KEYS).count().where(F.col("count") > copies)
+    frequent = F.broadcast(settle(frequent.select(*KEYS, F.lit(True).alias("hot"))))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """Rows for each text, repeated for every part that its copies are dealt to."""
+        parts = F.expr(f"explode(if(hot, sequence(0, {HOT_PARTS - 1}), array(0)))")
+        return rows.join(frequent, KEYS, "left").withColumn("part", parts).drop("hot")
+
     def find(batches):
         for batch in batches:
             for part in slices(batch, "text") if batch.num_rows else ():
@@ -123,11 +135,16 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", as_te
 
     long_texts = keyed.where(F.octet_length(text) >= length).select(*KEYS, F.col(text).alias("text"))
     found = long_texts.mapInArrow(find, "text_key long, text_check int, place int, gram long")
-    repeated = found.groupBy("gram").count().where("count > 1").select("gram")
+    # Settled, so that Spark can split a frequent gram in the join.
+    repeated = settle(found.groupBy("gram").count().where("count > 1").select("gram"))
     places = found.join(repeated, "gram", "left_semi").groupBy(*KEYS).agg(F.collect_set("place").alias("places"))
     # One exchange of the texts serves both joins.
-    spread = keyed.repartition(*KEYS)
-    anchored = spread.join(places, KEYS)
+    # Never null, as a filter for nulls in one join would keep the other from reading the same exchange.
+    own_part = F.expr(f"if(hot, cast(pmod(xxhash64({', '.join(numbered.values())}), {HOT_PARTS}) as int), 0)")
+    own_part = F.coalesce(own_part, F.lit(0))
+    at = [*KEYS, "part"]
+    spread = keyed.join(frequent, KEYS, "left").withColumn("part", own_part).drop("hot").repartition(*at)
+    anchored = spread.join(dealt(places), at)
 
     def gather(with_text):
         """Rows for all anchors, or with ``with_text`` for the distinct surroundings in a task."""
@@ -241,5 +258,5 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", as_te
         return compute
 
     types = f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long"
-    cut = append_columns(spread.join(spans, KEYS, "left"), types, start, text)
+    cut = append_columns(spread.join(dealt(spans), at, "left"), types, start, text)
     return cut.select(*(numbered[name.lower()] for name in named), *added).toDF(*named, *added)

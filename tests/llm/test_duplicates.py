@@ -154,6 +154,7 @@ def test_repeats_equal_all_windows(spark):
         " ".join(chance.choice([prose(chance.random(), 15), *passages])[chance.randint(0, 9) :] for _ in range(6))
         for _ in range(60)
     ]
+    texts += [prose(30, 50)] * 150  # copies enough to be dealt over several tasks
     docs = odd_documents(spark, texts)
     rows = remove_repeats(docs).collect()
     expected = plain_repeats([row.text for row in rows], 200)
