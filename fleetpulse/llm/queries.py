@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from .chat_windows import format_conversations, read_conversations
 from .decontaminate import find_leaks
+from .filter_audit import TEXT_FILTERS, audit_filters, text_failures
 from .frames import fresh_folder, settle
 from .language_id import predict, train
+from .nearest_vectors import nearest_vectors
 from .quality_rules import judge, references
 from .repeats import remove_repeats
 from .sentencepieces import encode_and_decode
 from .sharding import shard_by_bytes
 from .simhash import add_fingerprints, group_near_duplicates
+from .token_alignment import align_tokenizers
 from .token_counts import count_tokens
 from .token_files import read_documents, read_index, write_token_files
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -115,6 +119,29 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, what each text filter removes at each step of every order, and the labelled documents lost."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").groupBy("doc_id")
+    labels = labels.agg(F.expr("max(quality = 1) as good_lost"), F.expr("max(toxic = 1) as toxic_lost"))
+    failures = text_failures(documents(spark, tables_dir)).join(labels, "doc_id", "left")
+    marks = {"good_lost": "good_lost", "toxic_lost": "toxic_lost"}
+    return audit_filters(failures, dict(zip("ABCDE", TEXT_FILTERS, strict=True)), marks)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str, neighbours: int = 20) -> DataFrame:
+    """The nearest rows by inner product of every twentieth embedding."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), neighbours)
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level and the sentencepiece tokens of every document align, and how common their links are."""
+    aligned = align_tokenizers(
+        documents(spark, tables_dir), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL), digest=True
+    )
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
 def conversation_windows(turns: DataFrame) -> DataFrame:
     """Format conversations as training windows and digest what the windows give back."""
     return read_conversations(format_conversations(turns, tokenizer_file(PIECE_MODEL)))
