@@ -6,17 +6,12 @@ second in its group. How many documents link a pair of ids needs an index over
 the corpus: each pair gets a compressed bitmap of the documents that link it,
 with further bitmaps (planes) for the binary digits of how often they do. The
 counts go back to the documents along the same postings.
-
-Words are aligned once each: both tokenizers always cut between a visible
-character and a space that follows it, so a text is its words' alignments in a row.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+import json
 from hashlib import sha256
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .frames import settle, slices
-from .sentencepieces import MARKER, load_model, word_encoder
+from .sentencepieces import MARKER, load_model, marked_words, word_encoder
 
 # Documents of one block of postings, and links after which a block is closed early.
 BLOCK_DOCUMENTS = 1 << 16
@@ -34,21 +29,38 @@ BLOCK_LINKS = 1 << 21
 # From this many documents on, a bitmap takes no more room than a list of 16-bit numbers.
 DENSE = BLOCK_DOCUMENTS // 16
 
-_WORD = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:[^\S ]\s*\Z)?|\s+")
+# A group with more links than this is counted by distinct ids instead of link by link.
+WIDE_GROUP = 1 << 12
+# How byte-level vocabularies of this family split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 DOCUMENT = "n_a long, n_b long, n_groups long, n_links long, groups string"
 POSTING = "pair long, plane int, documents int, bits binary"
 
 
-def byte_level_pieces(tokenizer) -> dict[int, bytes]:
-    """The bytes of every id of a byte-level vocabulary, whose visible characters stand for bytes."""
+def load_byte_tokenizer(path: str):
+    """Encoder of a byte-level BPE file and the bytes of each of its ids.
+
+    The file's merges must be in the order of their ids, which then serve as
+    ranks. Special tokens are left out, so their strings are ordinary text.
+    """
+    from tiktoken import Encoding
+
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [byte for byte in range(256) if byte not in plain]
     byte_of = {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
-    return {
-        i: bytes(byte_of[c] for c in piece) if all(c in byte_of for c in piece) else piece.encode()
-        for piece, i in tokenizer.get_vocab().items()
-    }
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    made = [model["vocab"][piece] for piece in merged]
+    if made != sorted(made):
+        raise ValueError(f"merges of {path} are not in the order of their ids")
+    ranks = {bytes(map(byte_of.get, piece)): model["vocab"][piece] for piece in [*byte_of, *merged]}
+    encoding = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    pieces = [b""] * (max(ranks.values()) + 1)
+    for piece, i in ranks.items():
+        pieces[i] = piece
+    return encoding, pieces
 
 
 def marked_pieces(model) -> list[bytes]:
@@ -60,95 +72,81 @@ def marked_pieces(model) -> list[bytes]:
     ]
 
 
-def token_groups(a: list[bytes], b: list[bytes]) -> list[tuple[slice, slice]]:
-    """Tokens of ``a`` and ``b`` between neighbouring offsets where tokens of both end."""
-    ends_a = {end: i + 1 for i, end in enumerate(accumulate(map(len, a)))}
-    ends_b = {end: i + 1 for i, end in enumerate(accumulate(map(len, b)))}
-    groups, i, j = [], 0, 0
-    for end, next_i in ends_a.items():
-        if end in ends_b:
-            groups.append((slice(i, next_i), slice(j, ends_b[end])))
-            i, j = next_i, ends_b[end]
-    return groups
+class Aligner:
+    """Aligns the tokens of two tokenizers in a list of texts at a time."""
 
-
-class AlignedWords:
-    """Distinct words with their token counts, groups and linked pairs, each aligned once.
-
-    The table starts afresh once it holds ``most`` words, which bounds its memory.
-    """
-
-    def __init__(self, byte_tokenizer: str, piece_model: str, most: int = 300_000):
-        from tokenizers import Tokenizer
-
-        self._a = Tokenizer.from_file(byte_tokenizer)
-        self._a.encode_special_tokens = True
-        self._bytes_a = byte_level_pieces(self._a)
+    def __init__(self, byte_tokenizer: str, piece_model: str):
+        self._a, self._bytes_a = load_byte_tokenizer(byte_tokenizer)
         model = load_model(piece_model)
         self._b, self._bytes_b = word_encoder(model), marked_pieces(model)
-        self._most = most
-        self._clear()
-
-    def _clear(self) -> None:
-        self._rows: dict[str, int] = {}
-        self.groups: list[str] = []
-        self._counts: list[tuple[int, int, int, int]] = []
-        self._pairs: list[np.ndarray] = []
-
-    def _add(self, words: list[str]) -> None:
-        ids_b, ends = self._b.encode([word] for word in words)
-        found = self._a.encode_batch(words, add_special_tokens=False)
-        for word, encoding, start, end in zip(words, found, ends[:-1], ends[1:], strict=True):
-            a, b = encoding.ids, ids_b[start:end].tolist()
-            bytes_a, bytes_b = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
-            self._rows[word] = len(self.groups)
-            if not b"".join(bytes_a) == b"".join(bytes_b) == word.encode():
-                self.groups.append("")
-                self._counts.append((-1, 0, 0, 0))
-                self._pairs.append(np.zeros((0, 2), np.int64))
-                continue
-            groups = [(a[i], b[j]) for i, j in token_groups(bytes_a, bytes_b)]
-            pairs: Counter[int] = Counter()
-            for some_a, some_b in groups:
-                in_b = Counter(some_b)
-                for x, times in Counter(some_a).items():
-                    for y, more in in_b.items():
-                        pairs[x << 32 | y] += times * more
-            self.groups.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-            self._counts.append((len(a), len(b), len(groups), sum(len(x) * len(y) for x, y in groups)))
-            self._pairs.append(np.array(list(pairs.items()), np.int64))
-
-    def align(self, text: str) -> tuple[tuple[int, int, int, int], list[int]]:
-        """Numbers of tokens, groups and links in a text, and the table's row for each of its words.
-
-        A text whose tokens do not spell it has none.
+        self._sizes_a, self._sizes_b = (np.array(list(map(len, x))) for x in (self._bytes_a, self._bytes_b))
+        self.n_b = len(self._bytes_b)
+        self._written = [f"{i}{end}" for i in range(len(self._bytes_a)) for end in ",|"]
+        self._written += [f"{i}{end}" for i in range(self.n_b) for end in ",;"]
+
+    def _tokens(self, texts: list[str]) -> tuple[np.ndarray, ...]:
+        """Ids of both tokenizers and the text that each belongs to; none for texts they don't spell out."""
+        ids_b, ends = self._b.encode(map(marked_words, texts))
+        a, b = [], []
+        for text, start, end in zip(texts, ends[:-1], ends[1:], strict=True):
+            some_a, some_b = self._a.encode_ordinary(" " + text) if text else [], ids_b[start:end]
+            spelled = b"".join(map(self._bytes_a.__getitem__, some_a))
+            whole = spelled == b"".join(map(self._bytes_b.__getitem__, some_b.tolist())) == (" " + text).encode()
+            a.append(np.array(some_a if whole else [], np.int64))
+            b.append(some_b[: len(some_b) * whole])
+        rows = np.arange(len(texts))
+        return *map(np.concatenate, (a, b)), *(np.repeat(rows, list(map(len, x))) for x in (a, b))
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], tuple[np.ndarray, ...]]:
+        """For each text the numbers of tokens, groups and links, and the groups as text; then all linked pairs.
+
+        Pairs come as (text, pair, links), each pair once a text; a pair is
+        its first id times ``n_b`` plus its second.
         """
-        words = _WORD.findall(" " + text) if text else []
-        new = list({word for word in words if word not in self._rows})
-        if new and len(self._rows) > self._most:
-            self._clear()
-            new = list(set(words))
-        for start in range(0, len(new), 10_000):
-            self._add(new[start : start + 10_000])
-        rows = list(map(self._rows.__getitem__, words))
-        if not rows:
-            return (0, 0, 0, 0), []
-        tally = Counter(rows)
-        counts = np.array([self._counts[row] for row in tally], np.int64)
-        if counts[:, 0].min() < 0:
-            return (0, 0, 0, 0), []
-        return tuple((np.fromiter(tally.values(), np.int64) @ counts).tolist()), rows
-
-    def pairs(self, rows: list[int]) -> np.ndarray:
-        """Linked pairs of ids in a text of these words, each once, and how often it is linked."""
-        tally = Counter(rows)
-        found = [self._pairs[row] for row in tally]
-        times = np.repeat(np.fromiter(tally.values(), np.int64), [len(x) for x in found])
-        both = np.concatenate(found)
-        order = np.argsort(both[:, 0])
-        pairs, links = both[order, 0], (both[:, 1] * times)[order]
-        starts = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]])
-        return np.stack([pairs[starts], np.add.reduceat(links, starts)])
+        a, b, text_a, text_b = self._tokens(texts)
+        ends_a, ends_b = np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
+        cuts = np.zeros((2, int(ends_a[-1]) + 1 if len(a) else 1), bool)
+        cuts[0, ends_a], cuts[1, ends_b] = True, True
+        # A token closes its group where a token of the other kind ends too.
+        closes_a, closes_b = cuts[1, ends_a], cuts[0, ends_b]
+        group_a, group_b = np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
+        in_a, in_b = np.bincount(group_a), np.bincount(group_b)
+        first_a, first_b = np.cumsum(in_a) - in_a, np.cumsum(in_b) - in_b
+        text_of = text_a[first_a]
+
+        n = len(texts)
+        links = np.bincount(text_of, in_a * in_b, n).astype(np.int64)
+        counts = np.stack([*(np.bincount(x, minlength=n) for x in (text_a, text_b, text_of)), links], axis=1)
+
+        # The tokens of each group in a row, those of the first kind before those of the second.
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + first_b[group_a]] = 2 * a + closes_a
+        order[np.arange(len(b)) + (first_a + in_a)[group_b]] = 2 * (b + len(self._bytes_a)) + closes_b
+        ends = np.cumsum(counts[:, 0] + counts[:, 1])
+        groups = [
+            "".join(map(self._written.__getitem__, order[start:end].tolist()))[:-1]
+            for start, end in zip(np.r_[0, ends[:-1]], ends, strict=True)
+        ]
+        return counts, groups, self._pairs(a, b, text_a, group_a, in_a, first_a, in_b, first_b)
+
+    def _pairs(self, a, b, text_a, group_a, in_a, first_a, in_b, first_b) -> tuple[np.ndarray, ...]:
+        wide = in_a * in_b > WIDE_GROUP
+        times = np.where(wide[group_a], 0, in_b[group_a])
+        row = np.repeat(np.arange(len(a)), times)
+        other = np.arange(len(row)) - np.repeat(np.cumsum(times) - times - first_b[group_a], times)
+        every = len(self._bytes_a) * self.n_b
+        keys, links = [text_a[row] * every + a[row] * self.n_b + b[other]], [np.ones(len(row), np.int64)]
+        for group in np.flatnonzero(wide):
+            ids_a, n_a = np.unique(a[first_a[group] :][: in_a[group]], return_counts=True)
+            ids_b, n_b = np.unique(b[first_b[group] :][: in_b[group]], return_counts=True)
+            keys.append((text_a[first_a[group]] * every + ids_a[:, None] * self.n_b + ids_b).ravel())
+            links.append((n_a[:, None] * n_b).ravel())
+        keys, links = np.concatenate(keys), np.concatenate(links)
+        order = np.argsort(keys)
+        keys, links = keys[order], links[order]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+        links = np.add.reduceat(links, starts) if len(keys) else links
+        return *np.divmod(keys[starts], every), links
 
 
 def containers(plane: int, pairs: np.ndarray, slots: np.ndarray):
@@ -170,65 +168,61 @@ def containers(plane: int, pairs: np.ndarray, slots: np.ndarray):
         yield pairs[start : start + 1], plane, np.array([size]), pa.array([np.packbits(marked).tobytes()])
 
 
-def invert(found: list[np.ndarray]):
-    """Bitmaps of a block whose documents link the pairs ``found``, each with its number of links.
+def invert(slots: np.ndarray, pairs: np.ndarray, links: np.ndarray):
+    """Bitmaps of a block from its (document slot, pair, number of links) rows.
 
     Plane 0 marks the documents that link a pair; plane p marks those in which
     binary digit p - 1 of the number of further links is set.
     """
-    pairs, links = np.concatenate(found, axis=1)
-    slots = np.repeat(np.arange(len(found)), [x.shape[1] for x in found]).astype(np.uint16)
     order = np.argsort(pairs, kind="stable")
-    pairs, more, slots = pairs[order], links[order] - 1, slots[order]
+    pairs, more, slots = pairs[order], links[order] - 1, slots[order].astype(np.uint16)
     yield from containers(0, pairs, slots)
     for digit in range(int(more.max(initial=0)).bit_length()):
         marked = (more >> digit & 1).astype(bool)
         yield from containers(digit + 1, pairs[marked], slots[marked])
 
 
-def _blocks(batches, table: AlignedWords, digest: bool, schema: pa.Schema):
-    """Aligned documents and the postings of each block of them, as rows of ``schema``."""
-    none = np.zeros((2, 0), np.int64)
-    block, number = TaskContext.get().partitionId() << 32, 0
-    documents, found, links = [], [], 0
-
-    def rows(**columns):
-        size = len(next(iter(columns.values())))
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type)
-                for f in schema
-            ],
-            schema=schema,
-        )
-
-    def closed():
-        ids, counts, groups = zip(*documents, strict=True)
-        n_a, n_b, n_groups, n_links = zip(*counts, strict=True)
-        here = np.full(len(ids), block + number)
-        yield rows(
-            block=here, slot=np.arange(len(ids)), doc_id=ids, n_a=n_a, n_b=n_b, n_groups=n_groups, n_links=n_links,
-            groups=groups,
-        )
-        for pair, plane, sizes, bits in invert(found):
-            n = len(pair)
-            yield rows(block=np.full(n, block + number), pair=pair, plane=np.full(n, plane), documents=sizes, bits=bits)
+def _rows(schema: pa.Schema, **columns) -> pa.RecordBatch:
+    """A batch of ``schema`` in which the columns that are not given are null."""
+    size = len(next(iter(columns.values())))
+    made = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema]
+    return pa.RecordBatch.from_arrays(made, schema=schema)
+
+
+def _blocks(batches, aligner: Aligner, digest: bool, schema: pa.Schema):
+    """Aligned documents, and the postings of each block of them, as rows of ``schema``."""
+    block, size, found = TaskContext.get().partitionId() << 32, 0, []
+
+    def bitmaps():
+        for pair, plane, sizes, bits in invert(*map(np.concatenate, zip(*found, strict=True))):
+            of_block, of_plane = np.full(len(pair), block), np.full(len(pair), plane)
+            yield _rows(schema, block=of_block, pair=pair, plane=of_plane, documents=sizes, bits=bits)
 
     for batch in batches:
         for part in slices(batch, "text") if batch.num_rows else []:
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                counts, words = table.align(text or "")
-                groups = ";".join(map(table.groups.__getitem__, words))
-                if digest and groups:
-                    groups = sha256(groups.encode()).hexdigest()
-                documents.append((doc_id, counts, groups))
-                found.append(table.pairs(words) if words else none)
-                links += found[-1].shape[1] + len(groups) // 16
-                if len(documents) == BLOCK_DOCUMENTS or links >= BLOCK_LINKS:
-                    yield from closed()
-                    documents, found, links, number = [], [], 0, number + 1
-    if documents:
-        yield from closed()
+            if size + part.num_rows > BLOCK_DOCUMENTS or sum(len(x[0]) for x in found) > BLOCK_LINKS:
+                yield from bitmaps()
+                block, size, found = block + 1, 0, []
+            counts, groups, (text, pair, links) = aligner.align(part.column("text").fill_null("").to_pylist())
+            if digest:
+                groups = [sha256(x.encode()).hexdigest() if x else "" for x in groups]
+            n_a, n_b, n_groups, n_links = counts.T
+            slots = np.arange(size, size + part.num_rows)
+            yield _rows(
+                schema,
+                block=np.full(part.num_rows, block),
+                slot=slots,
+                doc_id=part.column("doc_id"),
+                n_a=n_a,
+                n_b=n_b,
+                n_groups=n_groups,
+                n_links=n_links,
+                groups=groups,
+            )
+            found.append((text + size, pair, links))
+            size += part.num_rows
+    if found:
+        yield from bitmaps()
 
 
 def _return_counts(documents: pa.Table, bitmaps: pa.Table) -> pa.Table:
@@ -272,13 +266,14 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer: str, piece_model: str, dig
     def run(batches):
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        yield from _blocks(batches, AlignedWords(byte_tokenizer, piece_model), digest, to_arrow_schema(added))
+        aligner = Aligner(byte_tokenizer, piece_model)
+        yield from _blocks(batches, aligner, digest, to_arrow_schema(added))
 
     aligned = settle(docs.select("doc_id", "text").mapInArrow(run, added))
     bitmaps = aligned.where("pair is not null").select("block", "pair", "plane", "documents", "bits")
     # Blocks hold different documents, so their merged bitmaps' popcounts add up.
     counts = bitmaps.where("plane = 0").groupBy("pair").agg(F.sum("documents").alias("count"))
-    of_first = Window.partitionBy(F.expr("shiftright(pair, 32)"))
+    of_first = Window.partitionBy(F.expr(f"pair div {load_model(piece_model).get_piece_size()}"))
     is_best = F.col("count") == F.max("count").over(of_first)
     counts = counts.select("pair", "count", is_best.cast("long").alias("is_best"))
     scored = bitmaps.join(counts, "pair").select("block", "plane", "bits", "count", "is_best")
