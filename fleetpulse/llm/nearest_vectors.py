@@ -24,6 +24,7 @@ BITS = 32
 # Accepted chance that no tree brings a vector as near as the last one wanted.
 MISS = 0.05
 _QUERIES_AT_ONCE = 256
+_PAIRS_AT_ONCE = 4096
 
 
 def hash_strings(vectors: np.ndarray, seed: int = 42) -> np.ndarray:
@@ -52,6 +53,15 @@ class Forest:
         self.order = np.argsort(strings, axis=1, kind="stable")
         self.strings = np.take_along_axis(strings, self.order, axis=1)
 
+    def _longest_match(self, strings: np.ndarray) -> int:
+        """The longest prefix that any query shares with any vector in a tree."""
+        longest = 0
+        for tree, some in zip(self.strings, strings, strict=True):
+            at = np.searchsorted(tree, some)
+            for near in (np.maximum(at - 1, 0), np.minimum(at, len(tree) - 1)):
+                longest = max(longest, BITS - int((tree[near] ^ some).min()).bit_length())
+        return longest
+
     def _runs(self, strings: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """Per tree and query, where the vectors lie that share the query's first ``depth`` bits."""
         free = np.uint32((1 << (BITS - depth)) - 1)
@@ -69,29 +79,36 @@ class Forest:
         met = own.copy()
         strings = hash_strings(np.c_[queries, np.zeros(len(queries))])
         lengths = np.sqrt(np.einsum("ij,ij->i", queries, queries))
-        k = min(k, own.shape[1])
         active = np.arange(len(queries))
-        for depth in range(BITS, -1, -1):
-            first, last = self._runs(strings[:, active], depth)
-            sizes = (last - first).ravel()
+        depth = self._longest_match(strings)
+        first = last = np.array(list(map(np.searchsorted, self.strings, strings)))
+        while len(active):
+            lower, upper = self._runs(strings[:, active], depth)
+            # What the shorter prefix adds lies on both sides of the run of the longer one.
+            begins, sizes = np.stack([lower, last]).ravel(), np.stack([first - lower, upper - last]).ravel()
+            first, last = lower, upper
             if sizes.any():
-                fresh = np.zeros((len(active), own.shape[1]), bool)
-                step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                tree, query = np.divmod(np.arange(len(sizes)), len(active))
-                at = np.repeat(first.ravel(), sizes) + step
-                fresh[np.repeat(query, sizes), self.order[np.repeat(tree, sizes), at]] = True
-                fresh &= ~met[active]
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                tree, query = np.divmod(row % lower.size, len(active))
+                at = np.arange(len(row)) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
+                fresh = np.zeros(own.shape, bool)
+                fresh[active[query], self.order[tree, at]] = True
+                fresh &= ~met
+                met |= fresh
                 query, vector = np.nonzero(fresh)
-                for some in np.array_split(np.arange(len(query)), len(query) // 100_000 + 1):
-                    q, v = active[query[some]], vector[some]
+                for start in range(0, len(query), _PAIRS_AT_ONCE):
+                    q, v = query[start : start + _PAIRS_AT_ONCE], vector[start : start + _PAIRS_AT_ONCE]
                     scores[q, v] = np.einsum("ij,ij->i", queries[q], self.vectors[v])
-                met[active] |= fresh
-            last_wanted = np.partition(scores[active], -k, axis=1)[:, -k]
-            cosine = np.clip(last_wanted / (lengths[active] * self.radius), -1, 1)
-            agree = 1 - np.arccos(cosine) / np.pi
-            active = active[(1 - agree**depth) ** TREES > MISS]
-            if not len(active):
+            if depth == 0:
                 break
+            # From this inner product on, a vector shares the prefix in some tree with a chance of 1 - MISS.
+            agree = (1 - MISS ** (1 / TREES)) ** (1 / depth)
+            surely_met = np.cos(np.pi * (1 - agree)) * lengths[active] * self.radius
+            unsure = np.count_nonzero(met[active], axis=1) < k
+            full = np.flatnonzero(~unsure)
+            unsure[full] = np.count_nonzero(scores[active[full]] >= surely_met[full, None], axis=1) < k
+            active, first, last = active[unsure], first[:, unsure], last[:, unsure]
+            depth -= 1
         return scores
 
 
