@@ -1,4 +1,5 @@
 """Activity reports per vehicle, day and rider, and approximate counts."""
 
+from fleetpulse.operators.activity.cycles import *
 from fleetpulse.operators.activity.movement import *
 from fleetpulse.operators.activity.reports import *

@@ -80,6 +80,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "ride_histograms": ride_stats.ride_histograms,
     "vehicle_last_position": activity.vehicle_last_position,
     "rider_retention": activity.rider_retention,
+    "technician_shifts": technicians.technician_shifts,
+    "cell_idle_time": activity.cell_idle_time,
+    "battery_swap_cycles": activity.battery_swap_cycles,
+    "rebalance_plan": models.rebalance_plan,
+    "nightly_refresh": dashboard.nightly_refresh,
 }
 
 

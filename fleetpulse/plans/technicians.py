@@ -165,3 +165,8 @@ def cell_rebalance_balance(spark: SparkSession, tables_dir: str, cell_size_mdeg:
 def technician_action_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each technician's completed actions take, per action type."""
     return tech.technician_action_times(FleetTables(spark, tables_dir).technician_actions)
+
+
+def technician_shifts(spark: SparkSession, tables_dir: str, gap_hours: float = 4.0) -> DataFrame:
+    """Each technician's work shifts with output and busy time."""
+    return tech.technician_shifts(FleetTables(spark, tables_dir).technician_actions, gap_hours)

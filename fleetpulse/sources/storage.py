@@ -11,6 +11,8 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -62,6 +64,31 @@ def is_complete_table(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+# Marks a tree that ``replacing`` wrote, and only such a tree makes way for the next.
+_TREE_MARK = "_TREE"
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write a tree of tables in, which takes the place of ``path`` once the block ends.
+
+    The former tree moves to ``<path>.former-<time>``; nothing is deleted. If
+    the block fails, ``path`` stays as it was. A folder that was not written
+    this way is never moved: it raises an error before any work is done.
+    """
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    staged, former = f"{path}.next-{stamp}", f"{path}.former-{stamp}"
+    if exists(spark, path) and not exists(spark, f"{path}/{_TREE_MARK}"):
+        raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+    yield staged
+    fs, mark = _fs_path(spark, f"{staged}/{_TREE_MARK}")
+    fs.create(mark).close()
+    moves = [(path, former)] if exists(spark, path) else []
+    for old, new in [*moves, (staged, path)]:
+        if not fs.rename(_fs_path(spark, old)[1], _fs_path(spark, new)[1]):
+            raise OSError(f"could not move {old} to {new}")
+
+
 def laid_out(df: DataFrame, partition_by: list[str] | None, spread_by: list[str] | None) -> DataFrame:
     """Range-partition rows by the output partitions, then by ``spread_by``.
 
