@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,14 +25,20 @@ UNDETERMINED = "und"
 # Runs of letters are words; a longer run is read in parts of this length,
 # which keeps likelihoods within the range of a double.
 LONGEST_WORD = 40
-_LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 # Probability of a letter that no piece covers, the same in every language.
 UNKNOWN_LETTER = 1e-6
 
 
+@cache
+def _word_pattern() -> re.Pattern:
+    """Letters only: the word characters without digits and without numeric signs such as fractions."""
+    signs = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
+    return re.compile(rf"[^\W_{signs}]{{1,{LONGEST_WORD}}}")
+
+
 def letter_runs(text: str | None) -> list[str]:
     """The lower-case words of ``text``."""
-    return _LETTERS.findall(text.lower()) if text else []
+    return _word_pattern().findall(text.lower()) if text else []
 
 
 class PieceModel:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import functools
 import re
 import struct
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -64,14 +63,33 @@ def text_encoder(tokenizer_path: str) -> ChunkTable:
     return ChunkTable(encode, most=1_000_000)
 
 
+# What keeps a word's case: the start of a special token, and the first bytes of combining marks,
+# which the tokenizer joins to some capitals but not to the small letter, or the reverse.
+_CASE_COUNTS = (b"<|", b"\xcc", b"\xcd")
+
+
 def folded_words(text: str | None) -> list[bytes]:
-    """Words of ``text`` in ASCII lower case, save those that may hold a special token, whose case counts."""
+    """Words of ``text`` in ASCII lower case, save those whose case the tokenizer must see."""
     raw = (text or "").encode()
-    if b"<|" in raw:
-        return [word if b"<|" in word else word.lower() for word in raw.split()]
+    if any(mark in raw for mark in _CASE_COUNTS):
+        return [word if any(mark in word for mark in _CASE_COUNTS) else word.lower() for word in raw.split()]
     return raw.lower().split()
 
 
+def checksum(raw: bytes) -> int:
+    """A frame's checksum in the seekable format: the low 32 bits of its XXH64."""
+    import xxhash
+
+    return xxhash.xxh64_intdigest(raw) & 0xFFFFFFFF
+
+
+def open_store(uri: str):
+    """The file system that holds ``uri`` and the path in it; Hadoop's names for S3 are understood."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def seek_table(frames: list[tuple[int, int, int]]) -> bytes:
     """The closing skippable frame for (compressed size, size, checksum) of every frame."""
     body = b"".join(struct.pack("<III", *frame) for frame in frames)
@@ -117,13 +135,12 @@ def write_token_files(
         import uuid
 
         import zstandard
-        from pyarrow import fs
         from pyspark import TaskContext
 
         table = text_encoder(tokenizer_path)
         squeeze = zstandard.ZstdCompressor(level=3, write_checksum=True)
         part, name = TaskContext.get().partitionId(), f"{tokens}/{uuid.uuid4().hex}.zst"
-        store, path = fs.FileSystem.from_uri(name)
+        store, path = open_store(name)
         out, frames, index, first = None, [], [], 0
         for batch in batches:
             for rows in slices(batch, "text") if batch.num_rows else ():
@@ -137,7 +154,7 @@ def write_token_files(
                     raw = np.append(ids[a:b], end_id).astype("<u4").tobytes()
                     frame = squeeze.compress(raw)
                     out.write(frame)
-                    frames.append((len(frame), len(raw), zlib.crc32(raw)))
+                    frames.append((len(frame), len(raw), checksum(raw)))
                 index.append(
                     pa.RecordBatch.from_arrays(
                         [
@@ -187,7 +204,6 @@ def read_documents(index: DataFrame) -> DataFrame:
 
     def start():
         import zstandard
-        from pyarrow import fs
 
         expand = zstandard.ZstdDecompressor()
         opened = {}
@@ -197,14 +213,14 @@ def read_documents(index: DataFrame) -> DataFrame:
             for name, frame in zip(part.column("file").to_pylist(), part.column("frame").to_pylist(), strict=True):
                 if name not in opened:
                     opened.clear()
-                    store, path = fs.FileSystem.from_uri(name)
+                    store, path = open_store(name)
                     file = store.open_input_file(path)
                     frames = read_seek_table(file, file.size())
                     opened[name] = file, frames, np.r_[0, np.cumsum(frames[:, 0], dtype=np.int64)]
                 file, frames, at = opened[name]
                 file.seek(int(at[frame]))
                 raw = expand.decompress(file.read(int(frames[frame, 0])))
-                if zlib.crc32(raw) != frames[frame, 2]:
+                if checksum(raw) != frames[frame, 2]:
                     raise ValueError(f"frame {frame} of {name} is damaged")
                 found.append(raw)
             return [found]

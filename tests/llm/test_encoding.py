@@ -1,6 +1,7 @@
 """Token ids, counts and files against the tokenizer libraries and against plain greedy matching."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -8,7 +9,8 @@ import pytest
 from fleetpulse.llm.queries import PIECE_MODEL, WORD_TOKENIZER, documents, tokenizer_file
 from fleetpulse.llm.sentencepieces import MARKER, encode_and_decode, load_model
 from fleetpulse.llm.token_counts import LongestMatch, count_tokens
-from fleetpulse.llm.token_files import read_documents, read_index, write_token_files
+from fleetpulse.llm.language_id import letter_runs
+from fleetpulse.llm.token_files import checksum, folded_words, open_store, read_documents, read_index, text_encoder, write_token_files
 
 from .rows import no_documents, odd_documents
 
@@ -94,3 +96,32 @@ def test_no_documents(spark, tmp_path):
     assert count_tokens(empty, tokenizer_file(PIECE_MODEL)).collect() == []
     write_token_files(empty, str(tmp_path / "out"), tokenizer_file(WORD_TOKENIZER), end_id=2)
     assert read_documents(read_index(spark, str(tmp_path / "out"))).collect() == []
+
+
+def test_ids_of_marked_capitals_and_odd_signs_equal_the_library():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file(WORD_TOKENIZER)
+    library, table, rng = Tokenizer.from_file(path), text_encoder(path), random.Random(4)
+    letters = "THWYJAEOUthwyjaeoußİıǅ"
+    marks = "".join(map(chr, (0x300, 0x301, 0x308, 0x30A, 0x30C, 0x331, 0x327, 0x340, 0x345)))
+    signs = letters * 3 + marks * 4 + " .,'½②ⅧΑά\u00a0\u2003\u0085<|>9"
+    texts = ["T̈ H̱ W̊ Y̊ J̌", *("".join(rng.choices(signs, k=rng.randrange(1, 25))) for _ in range(20_000))]
+    ids, ends = table.encode(map(folded_words, texts))
+    expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:], strict=True)] == expected
+
+
+def test_frame_checksums_follow_the_seekable_format():
+    # The published XXH64 of an empty input is ef46db3751d8e999; the format keeps its low 32 bits.
+    assert checksum(b"") == 0x51D8E999
+
+
+def test_hadoop_names_of_s3_are_understood():
+    assert open_store("s3a://bucket/folder/file.zst?region=eu-west-1")[1] == "bucket/folder/file.zst"
+
+
+def test_words_hold_letters_only():
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x30000)]))
+    assert "".join(letter_runs(text)) == "".join(c for c in text.lower() if c.isalpha())
+    assert letter_runs("½ ② Ⅷ 12 ٣") == []
