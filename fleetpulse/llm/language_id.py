@@ -29,16 +29,21 @@ LONGEST_WORD = 40
 UNKNOWN_LETTER = 1e-6
 
 
+_WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
+
+
 @cache
-def _word_pattern() -> re.Pattern:
-    """Letters only: the word characters without digits and without numeric signs such as fractions."""
-    signs = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
-    return re.compile(rf"[^\W_{signs}]{{1,{LONGEST_WORD}}}")
+def _signs() -> re.Pattern:
+    """Numeric signs such as fractions, which count as word characters but are no letters."""
+    return re.compile(f"[{''.join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())}]+")
 
 
 def letter_runs(text: str | None) -> list[str]:
     """The lower-case words of ``text``."""
-    return _word_pattern().findall(text.lower()) if text else []
+    found = _WORD.findall(text.lower()) if text else []
+    if all(map(str.isalpha, found)):
+        return found
+    return [part for word in found for part in ([word] if word.isalpha() else _signs().split(word)) if part]
 
 
 class PieceModel:
