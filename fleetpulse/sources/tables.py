@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 from fleetpulse.sources.schemas import DATA_DICTIONARY_HEADERS, SCHEMAS
 
 
+# Exports whose quoted fields may hold line breaks.
+FREE_TEXT = ("customers", "data_dictionary")
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``schema``'s columns by name, cast to the declared types."""
     return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
@@ -50,7 +54,7 @@ def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("nullValue", "NA")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", name == "data_dictionary")  # other exports have one row a line, so a file can be split
+        .option("multiLine", name in FREE_TEXT)  # other exports have one row a line, so a file can be split
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
