@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.grid import cell_size_degrees
+from fleetpulse.functions.grid import on_the_map
 from fleetpulse.functions.joins import size_checked
 from fleetpulse.functions.ranking import global_row_number
 
@@ -19,13 +19,6 @@ CELL = ["lat_idx", "lon_idx"]
 PARTS_OF_A_RIDE = 2520
 
 
-def on_the_map(df: DataFrame, cell_size_mdeg: int) -> DataFrame:
-    """Rows in cells that lie on the globe and are not the (0, 0) placeholder."""
-    size = cell_size_degrees(cell_size_mdeg)
-    inside = f"abs(lat_idx * {size!r}D) <= 90 AND abs(lon_idx * {size!r}D) <= 180"
-    return df.where(f"{inside} AND NOT (lat_idx = 0 AND lon_idx = 0)")
-
-
 def fair_shares(demand: DataFrame, vehicles: int) -> DataFrame:
     """Whole vehicles for each cell, in proportion to its forecast rides: ``(lat_idx, lon_idx, target)``.
 

@@ -108,8 +108,12 @@ def scored_moves(
     actions: DataFrame,
     cell_size_mdeg: int = cells.DEFAULT_SIZE,
     hours=cells.DEFAULT_HOURS,
+    values: DataFrame | None = None,
 ) -> DataFrame:
-    """Every move with its pickup and drop-off cells, their values and the gain."""
+    """Every move with its pickup and drop-off cells, their values and the gain.
+
+    ``values`` are the cell values, if the caller has them already.
+    """
     snapped = moves(actions).selectExpr(
         "technician_action_id",
         "technician_id",
@@ -117,7 +121,7 @@ def scored_moves(
         *cell_sql(*PICKUP, cell_size_mdeg, "pickup_"),
         *cell_sql(*DROPOFF, cell_size_mdeg, "dropoff_"),
     )
-    values = size_checked(cells.cell_values(rides, cell_size_mdeg, hours))
+    values = size_checked(cells.cell_values(rides, cell_size_mdeg, hours) if values is None else values)
     return _attach_values(snapped, values)
 
 

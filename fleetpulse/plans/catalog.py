@@ -85,6 +85,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "battery_swap_cycles": activity.battery_swap_cycles,
     "rebalance_plan": models.rebalance_plan,
     "nightly_refresh": dashboard.nightly_refresh,
+    "peak_vehicles_in_use": activity.peak_vehicles_in_use,
+    "adaptive_cells": grid.adaptive_cells,
+    "nearest_better_cell": technicians.nearest_better_cell,
+    "tariff_changes": ride_stats.tariff_changes,
 }
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.joins import size_checked
 from fleetpulse.operators import ride_stats as rs
+from fleetpulse.operators.quality import curate_vehicles
 from fleetpulse.sources import FleetTables
 
 
@@ -65,3 +66,10 @@ def approx_ride_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distance and charge percentiles per vehicle type."""
     points = price_points(spark, tables_dir)
     return rs.approx_ride_quantiles(points)
+
+
+def tariff_changes(spark: SparkSession, tables_dir: str, min_drop: float = 0.2) -> DataFrame:
+    """Tariff periods per vehicle type, found in the charges themselves."""
+    t = FleetTables(spark, tables_dir)
+    types = size_checked(curate_vehicles(t.vehicles)[0].select("vehicle_id", "vehicle_type"))
+    return rs.tariff_changes(t.rides, types, min_drop)

@@ -170,3 +170,9 @@ def technician_action_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def technician_shifts(spark: SparkSession, tables_dir: str, gap_hours: float = 4.0) -> DataFrame:
     """Each technician's work shifts with output and busy time."""
     return tech.technician_shifts(FleetTables(spark, tables_dir).technician_actions, gap_hours)
+
+
+def nearest_better_cell(spark: SparkSession, tables_dir: str, cell_size_mdeg: int = SIZE, hours=HOURS) -> DataFrame:
+    """For each rebalance that gained nothing, the nearest cell that earns more than its pickup cell."""
+    t = FleetTables(spark, tables_dir)
+    return tech.nearest_better_cell(t.rides, t.technician_actions, cell_size_mdeg, hours)
