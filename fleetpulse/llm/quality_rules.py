@@ -1,31 +1,23 @@
 """Quality rules: plain counts, then the divergence of a text from references for its language.
 
 A text's histogram of character classes and its histogram of common words are
-compared with those of every language by Jensen-Shannon distance. A text far
-from all languages in either is not kept. Histograms of short texts say
-little, so each comparison has a minimum length.
+compared with those of every language by Jensen-Shannon distance. The common
+words of a language are the most frequent ones in its documents. A text far
+from all languages in either is not kept. Histograms of short texts say little,
+so each comparison has a minimum length.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .chunks import ChunkTable
 from .frames import append_columns
 
-# Frequent function words of each language; a text's other words share one more bin.
-COMMON_WORDS = {
-    "de": "der die und in den von zu das mit sich des auf ist im dem nicht ein eine als auch es an er so dass kann",
-    "en": "the of and to in a is that for it was on are as with be at by this have from or had an they which",
-    "es": "de la que el en y a los se del las un por con no una su para es al lo como más o pero sus",
-    "fr": "de la le et les des en un du une que est pour qui dans par plus pas au sur ne se ce il sont avec",
-}
-WORD_BINS = {
-    word.encode(): i for i, word in enumerate(sorted({w for words in COMMON_WORDS.values() for w in words.split()}), 1)
-}
-
 CLASSES = ["lower case", "upper case", "digit", "white space", "line end", "sentence mark", "other mark", "non-ASCII"]
 _CLASS_OF_BYTE = np.full(256, CLASSES.index("other mark"), np.uint8)
 _CLASS_OF_BYTE[0x80:] = CLASSES.index("non-ASCII")
@@ -43,27 +35,37 @@ WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 _EDGES = b".,;:!?'\"()-"
 
+# Word numbers leave this many bits to the number of a common word.
+_BIN_BITS = 20
+
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
-def histograms(texts: list[str], table: ChunkTable) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+class References(NamedTuple):
+    """What texts are compared with: common words, and each language's two distributions."""
+
+    words: dict[bytes, int]
+    languages: dict[str, tuple[np.ndarray, np.ndarray]]
+
+
+def histograms(texts: list[str], table: ChunkTable, n_common: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Counts of character classes and common words for each text, and the texts' word numbers."""
     words, ends = table.encode(text.encode().split() for text in texts)
     numbers = np.split(words, ends[1:-1]) if texts else []
     classes = np.zeros((len(texts), len(CLASSES)), np.int64)
-    common = np.zeros((len(texts), len(WORD_BINS) + 1), np.int64)
+    common = np.zeros((len(texts), n_common + 1), np.int64)
     for i, text in enumerate(texts):
         raw = np.frombuffer(text.encode(), np.uint8)
         classes[i] = np.bincount(_CLASS_OF_BYTE[raw], minlength=len(CLASSES))
-        common[i] = np.bincount(numbers[i] & 0xFFF, minlength=len(WORD_BINS) + 1)
+        common[i] = np.bincount(numbers[i] & (1 << _BIN_BITS) - 1, minlength=n_common + 1)
     return classes, common, numbers
 
 
-def numbered_words() -> ChunkTable:
-    """Gives each distinct word a number, with its common-word bin in the lowest 12 bits."""
-    seen = iter(range(1 << 50))
+def numbered_words(common: dict[bytes, int]) -> ChunkTable:
+    """Gives each distinct word a number, with its number in ``common`` (or 0) in the lowest bits."""
+    seen = iter(range(1 << 63 - _BIN_BITS))
     return ChunkTable(
-        lambda words: ((next(seen) << 12 | WORD_BINS.get(word.strip(_EDGES).lower(), 0),) for word in words), "q"
+        lambda words: ((next(seen) << _BIN_BITS | common.get(word.strip(_EDGES).lower(), 0),) for word in words), "q"
     )
 
 
@@ -105,27 +107,53 @@ def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((bits(p) + bits(reference)) / 2, 0, 1))
 
 
-def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, tuple[np.ndarray, np.ndarray]]:
+def common_words(docs: DataFrame, per_language: int, text: str = "text", lang: str = "lang") -> dict[bytes, int]:
+    """The ``per_language`` most frequent words of each language, numbered from 1.
+
+    Words are taken without marks at their ends and with A-Z in lower case; ties
+    go to the smaller word. Only these words reach the driver.
+    """
+    upper, edges = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", _EDGES.decode()
+    as_written = (
+        docs.where(F.col(lang).isNotNull())
+        .select(F.col(lang).cast("string").alias("lang"), F.explode(F.split(text, "[ \\t-\\r]+")).alias("word"))
+        .groupBy("lang", "word")
+        .count()
+    )
+    word = F.translate(F.btrim("word", F.lit(edges)), upper, upper.lower()).alias("word")
+    counted = as_written.select("lang", word, "count").where("word != ''").groupBy("lang", "word").agg(F.sum("count").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    found = counted.withColumn("place", place).where(F.col("place") <= per_language).select("word").distinct().collect()
+    return {word: i for i, word in enumerate(sorted(row.word.encode() for row in found), 1)}
+
+
+def references(docs: DataFrame, per_language: int = 30, text: str = "text", lang: str = "lang") -> References:
     """Each language's distribution of character classes and common words, over all its documents.
 
-    Tasks add up their counts, so a few rows for each task and language are
-    shuffled, and one histogram for each language reaches the driver.
+    Every value of ``lang`` but null is a language; its ``per_language`` most
+    frequent words are common words, and all other words share one more bin.
+    Null and empty texts add nothing, repeated rows count each time, and a table
+    without languages gives no references. Tasks add up their counts, so a few
+    rows for each task and language are shuffled, and one histogram for each
+    language reaches the driver.
     """
-    bins = len(CLASSES) + len(WORD_BINS) + 1
+    common = common_words(docs, per_language, text, lang)
+    bins = len(CLASSES) + len(common) + 1
 
     def add_up(batches):
         import pyarrow as pa
 
         from .frames import slices
 
-        table, sums = numbered_words(), {}
+        table, sums = numbered_words(common), {}
         for batch in batches:
             for part in slices(batch, "text") if batch.num_rows else ():
-                classes, common, _ = histograms([t or "" for t in part.column("text").to_pylist()], table)
+                texts = [t or "" for t in part.column("text").to_pylist()]
+                classes, words, _ = histograms(texts, table, len(common))
                 names = np.array(part.column("lang").to_pylist(), object)
                 for name in set(names.tolist()):
                     own = names == name
-                    found = np.r_[classes[own].sum(axis=0), common[own].sum(axis=0)]
+                    found = np.r_[classes[own].sum(axis=0), words[own].sum(axis=0)]
                     sums[name] = sums.get(name, 0) + found
         for name, found in sums.items():
             yield pa.RecordBatch.from_arrays(
@@ -137,12 +165,13 @@ def references(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[
     for name, at, n in rows.mapInArrow(add_up, "lang string, bin int, n long").groupBy("lang", "bin").sum("n").collect():
         sums.setdefault(name, np.zeros(bins))[at] = n
     split = {name: np.split(found, [len(CLASSES)]) for name, found in sorted(sums.items())}
-    return {name: tuple(part / max(part.sum(), 1) for part in parts) for name, parts in split.items()}
+    shares = {name: tuple(part / max(part.sum(), 1) for part in parts) for name, parts in split.items()}
+    return References(common, shares)
 
 
 def judge(
     docs: DataFrame,
-    known: dict[str, tuple[np.ndarray, np.ndarray]],
+    known: References,
     most_class_distance: float = 0.25,
     most_word_distance: float = 0.36,
     least_chars: int = 200,
@@ -160,11 +189,11 @@ def judge(
     """
 
     def start():
-        table = numbered_words()
+        table = numbered_words(known.words)
 
         def compute(part):
             texts = [t or "" for t in part.column(text).to_pylist()]
-            classes, common, numbers = histograms(texts, table)
+            classes, common, numbers = histograms(texts, table, len(known.words))
             n_words = np.array([len(words) for words in numbers], np.int64)
             raw = [t.encode() for t in texts]
             symbols = np.array([len(b) - len(b.translate(None, SYMBOLS)) for b in raw], np.int64)
@@ -173,9 +202,9 @@ def judge(
             lines = np.array(list(map(repeated_lines, texts)), np.int64)
             repeats = np.array(list(map(repeated_words, numbers)), np.int64)
             near = [np.zeros(len(texts)), np.zeros(len(texts))]
-            if known:
+            if known.languages:
                 near = [
-                    np.min([js_distance(counts, reference[i]) for reference in known.values()], axis=0)
+                    np.min([js_distance(counts, reference[i]) for reference in known.languages.values()], axis=0)
                     for i, counts in enumerate((classes, common))
                 ]
             failed = (n_words < 50) | (100 * repeats > 50 * n_words)
