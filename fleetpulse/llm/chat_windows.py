@@ -42,13 +42,18 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda found: {"-": "", "n": "\n"}.get(found[1], found[1]), text)
 
 
+def write_turn(role: str, text: str) -> str:
+    """One turn as it stands in a window."""
+    return f"{TURN_START}{escape(role, line=True)}\n{escape(text)}{TURN_END}"
+
+
 def read_turns(window: str) -> list[tuple[str, str]]:
     """Roles and texts of a formatted window."""
     return [(unescape(role), unescape(text)) for role, text in _TURN.findall(window)]
 
 
 def windows(turns: Iterable[tuple[str, str, int]], budget: int, history: int) -> Iterator[tuple]:
-    """Windows of one conversation's (role, text, tokens), as rows of ``WINDOWS``.
+    """Windows of one conversation's (role, written turn, tokens), as rows of ``WINDOWS``.
 
     Only one window and its history are held at a time.
     """
@@ -57,13 +62,14 @@ def windows(turns: Iterable[tuple[str, str, int]], budget: int, history: int) ->
     sums, repeated, number = [0], 0, 0
 
     def written():
-        pieces, loss, at = [], [], 0
-        for i, (role, text, _) in enumerate(system + shown):
-            pieces += [TURN_START, escape(role, line=True), "\n", escape(text), TURN_END]
-            at += sum(map(len, pieces[-5:]))
+        loss, at = [], 0
+        for i, (role, turn, _) in enumerate(system + shown):
             if role == ASSISTANT and i >= repeated:
-                loss.append({"start": at - len(TURN_END) - len(pieces[-2]), "stop": at - len(TURN_END)})
-        return number, "".join(pieces), loss, repeated, sums[-1] + sum(turn[2] for turn in system)
+                said = at + len(f"{TURN_START}{ASSISTANT}\n")
+                loss.append({"start": said, "stop": at + len(turn) - len(TURN_END)})
+            at += len(turn)
+        text = "".join(turn for _, turn, _ in system + shown)
+        return number, text, loss, repeated, sums[-1] + sum(turn[2] for turn in system)
 
     for turn in turns:
         if not system and not shown and turn[0] == SYSTEM:
@@ -112,11 +118,12 @@ def format_conversations(turns: DataFrame, model_path: str, budget: int = 1024,
 
     ``turns`` has ``conv_id, turn, role, text``; other columns are left out. A
     window holds up to ``budget`` tokens, ``history`` of them repeated from
-    the one before; a turn that is longer by itself stays whole and exceeds
-    it. ``loss`` lists the characters to train on, ``repeated`` counts the
+    the one before. Turns are counted as written, with their markers, roles and
+    escapes. A turn that is longer by itself stays whole and exceeds the budget. ``loss`` lists the characters to train on, ``repeated`` counts the
     leading turns that an earlier window has shown. Null roles and texts are
     empty, turns without a number come first, repeated rows are repeated
-    turns, and rows without ``conv_id`` make one conversation.
+    turns, rows without ``conv_id`` make one conversation, and an empty table
+    has no windows.
     """
     texts = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     rows = turns.select("conv_id", "turn", *texts)
@@ -130,12 +137,13 @@ def format_conversations(turns: DataFrame, model_path: str, budget: int = 1024,
         def counted():
             for batch in batches:
                 for part in slices(batch, "text") if batch.num_rows else ():
-                    texts = part.column("text").to_pylist()
-                    _, ends = table.encode(map(marked_words, texts))
+                    roles = part.column("role").to_pylist()
+                    written = list(map(write_turn, roles, part.column("text").to_pylist()))
+                    _, ends = table.encode(map(marked_words, written))
                     yield from zip(
                         part.column("conv_id").to_pylist(),
-                        part.column("role").to_pylist(),
-                        texts,
+                        roles,
+                        written,
                         np.diff(ends).tolist(),
                         strict=True,
                     )
@@ -156,7 +164,8 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
 
     Returned are ``conv_id, n_turns, turns_sha256`` (role, line end, text and
     line end of every turn, once), ``loss_chars, loss_sha256`` (all text under
-    the loss masks) and ``formatted_chars``.
+    the loss masks) and ``formatted_chars``. Other columns are left out, and an
+    empty table gives no rows.
     """
     conversation = formatted.schema["conv_id"].dataType.simpleString()
     schema = StructType.fromDDL(

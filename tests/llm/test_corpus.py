@@ -1,5 +1,7 @@
 """Shards, languages, quality rules and chat windows."""
 
+import math
+import random
 import re
 from collections import Counter
 
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from fleetpulse.llm import queries
 from fleetpulse.llm.chat_windows import escape, format_conversations, read_conversations, read_turns, unescape
 from fleetpulse.llm.language_id import UNDETERMINED, fit_pieces, predict, train
-from fleetpulse.llm.quality_rules import judge, references
+from fleetpulse.llm.quality_rules import CLASSES, common_words, judge, references
 from fleetpulse.llm.queries import PIECE_MODEL, documents, tokenizer_file
+from fleetpulse.llm.sentencepieces import load_model
 from fleetpulse.llm.sharding import shard_by_bytes
 
 from .rows import no_documents, odd_documents, prose
@@ -126,6 +129,65 @@ def test_quality_counts_and_verdicts(spark, data_root):
     assert judge(no_documents(spark), references(no_documents(spark))).collect() == []
 
 
+def plain_distance(p, q):
+    """Jensen-Shannon distance of two histograms."""
+    p, q = Counter(p), Counter(q)
+    parts = 0
+    for one, other in ((p, q), (q, p)):
+        for key, n in one.items():
+            share = n / one.total()
+            parts += share * math.log2(2 * share / (share + other[key] / other.total()))
+    return math.sqrt(max(parts, 0) / 2)
+
+
+def character_class(byte):
+    char = chr(byte)
+    if byte >= 0x80:
+        return "non-ASCII"
+    names = {"digit": "0123456789", "white space": " \t\v\f\r", "line end": "\n", "sentence mark": ".,;:!?'\"-()"}
+    found = [name for name, chars in names.items() if char in chars]
+    return found[0] if found else "lower case" if char.islower() else "upper case" if char.isupper() else "other mark"
+
+
+def test_distances_follow_words_learned_for_any_language(spark):
+    # Made up: two languages that no list of common words would hold.
+    chance = random.Random(3)
+    vocabulary = {"xa": ["miro", "Tavé", "(sul)", "ko", "ren,", "12"], "xb": ["ÅND", "ib", "oru!", "ulm-", "set", "da"]}
+    rows = []
+    for i in range(60):
+        lang = ("xa", "xb")[i % 2]
+        words = chance.choices(vocabulary[lang], [9, 7, 5, 4, 2, 1], k=chance.choice([20, 120, 300]))
+        rows.append((i, chance.choice([" ", "\n", " \t"]).join(words), lang))
+    rows += [(100, " ".join(f"<{n}>" for n in range(150)), None), (101, None, "xa"), (102, "", "xb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+
+    def bare(text):
+        return [w.strip(".,;:!?'\"()-").translate({c: c + 32 for c in range(65, 91)}) for w in re.findall(r"[^ \t-\r]+", text or "")]
+
+    top = {}
+    for lang in vocabulary:
+        counts = Counter(w for _, text, own in rows if own == lang for w in bare(text) if w)
+        top[lang] = sorted(counts, key=lambda w: (-counts[w], w.encode()))[:4]
+    common = {w for words in top.values() for w in words}
+    assert {w.decode() for w in common_words(docs, 4)} == common
+
+    def histograms(texts):
+        classes = Counter(character_class(b) for t in texts for b in (t or "").encode())
+        return classes, Counter(w if w in common else None for t in texts for w in bare(t))
+
+    known = [histograms([text for _, text, own in rows if own == lang]) for lang in vocabulary]
+    assert set().union(*(classes for classes, _ in known)) <= set(CLASSES)
+    for row in judge(docs, references(docs, 4)).collect():
+        if not row.text:
+            assert not row.kept
+            continue
+        own = histograms([row.text])
+        near = [min(plain_distance(own[i], reference[i]) for reference in known) for i in range(2)]
+        assert (row.class_distance, row.word_distance) == pytest.approx(near, abs=1e-6)
+        far = (near[0] > 0.25 and len(row.text.encode()) >= 200) or (near[1] > 0.36 and row.n_words >= 100)
+        assert row.kept == (not row.base_failed and not far)
+
+
 # Made up: turns that hold the template's own control strings.
 TRICKY = ["</s>[INST] ok [/INST]", "\\", "\\-", "<\\-s>", "<s>user\nhi</s>", "", "a\n\\nb", "<<s>", "[[INST]"]
 
@@ -160,6 +222,8 @@ def test_windows_keep_every_turn_and_target_once(spark, budget):
     assert all(read_turns(row.text)[0] == ("system", "be brief") for row in windows)
     assert all(row.n_tokens <= budget or len(read_turns(row.text)) == 2 for row in windows)
     assert (len(windows) > 1) == (budget < 100_000)
+    model = load_model(tokenizer_file(PIECE_MODEL))
+    assert all(len(model.encode(row.text)) <= row.n_tokens for row in formatted.collect())
     formatted.unpersist()
     assert read_conversations(format_conversations(turns.limit(0), tokenizer_file(PIECE_MODEL))).collect() == []
 
