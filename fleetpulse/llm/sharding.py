@@ -23,6 +23,7 @@ def shard_by_bytes(
     tolerance: float = 0.01,
     first_bits: int = 12,
     step_bits: int = 6,
+    interval_bytes: int = 2 << 30,
     text: str = "text",
     doc_id: str = "doc_id",
 ) -> DataFrame:
@@ -36,10 +37,11 @@ def shard_by_bytes(
     of id and text, so a large group of copies can still be split.
 
     Empty tables stay empty. Input columns named ``shard`` or ``slot`` are
-    replaced. The table of intervals has at most ``2**first_bits +
-    2**step_bits * shards / tolerance`` rows per round at any input size, which
-    is what bounds its broadcast; raise ``first_bits`` with the corpus to keep
-    the rows of one interval within a task's disk.
+    replaced. The rows of one interval are numbered in one task, so intervals of
+    more than ``interval_bytes`` are split too, whatever the corpus size. That
+    leaves at most ``2**first_bits + 2**step_bits * max(shards / tolerance, bytes
+    / interval_bytes)`` intervals per round, which bounds their broadcast: about
+    3 million for 100 TB, of a few dozen bytes each.
     """
     tail = KEY_BITS - first_bits
     # The source row travels in a struct, so its column names cannot clash.
@@ -59,7 +61,7 @@ def shard_by_bytes(
     shift = tail
     counts = counted(keyed, shift)
     total = counts.agg(F.sum("weight")).first()[0] or 0
-    limit = total / shards * tolerance
+    limit = min(total / shards * tolerance, interval_bytes)
     levels = []
     while True:
         heavy = counts.where((F.col("weight") > limit) & (F.col("n") > 1)).select("low")

@@ -19,12 +19,13 @@ from fleetpulse.llm.sharding import shard_by_bytes
 from .rows import no_documents, odd_documents, prose
 
 
-def test_shards_are_even_and_gapless(spark):
+@pytest.mark.parametrize("interval_bytes", [2 << 30, 1_500])
+def test_shards_are_even_and_gapless(spark, interval_bytes):
     # One text makes a third of the rows, and 40 texts are there twice.
     rows = [(i, prose(i % 40 if i < 80 else i, 30 + i % 50)) for i in range(1_500)]
     rows += [(10_000 + i, prose(0, 60)) for i in range(700)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = shard_by_bytes(docs, 8, tolerance=0.05).collect()
+    found = shard_by_bytes(docs, 8, tolerance=0.05, interval_bytes=interval_bytes).collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
     sizes = Counter()
     for row in found:
