@@ -35,6 +35,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 _EDGES = b".,;:!?'\"()-"
 
+# Distinct words that a task counts before it passes their counts on.
+_MOST_WORDS = 400_000
 # Word numbers leave this many bits to the number of a common word.
 _BIN_BITS = 20
 
@@ -111,20 +113,43 @@ def common_words(docs: DataFrame, per_language: int, text: str = "text", lang: s
     """The ``per_language`` most frequent words of each language, numbered from 1.
 
     Words are taken without marks at their ends and with A-Z in lower case; ties
-    go to the smaller word. Only these words reach the driver.
+    go to the smaller word. Tasks add up their counts, and only these words reach the
+    driver.
     """
-    upper, edges = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", _EDGES.decode()
-    as_written = (
-        docs.where(F.col(lang).isNotNull())
-        .select(F.col(lang).cast("string").alias("lang"), F.explode(F.split(text, "[ \\t-\\r]+")).alias("word"))
-        .groupBy("lang", "word")
-        .count()
-    )
-    word = F.translate(F.btrim("word", F.lit(edges)), upper, upper.lower()).alias("word")
-    counted = as_written.select("lang", word, "count").where("word != ''").groupBy("lang", "word").agg(F.sum("count").alias("n"))
+
+    def count(batches):
+        from collections import Counter, defaultdict
+
+        import pyarrow as pa
+
+        from .frames import slices
+
+        def emit(counts):
+            for name, written in counts.items():
+                bare = Counter()
+                for word, n in written.items():
+                    bare[word.strip(_EDGES).lower()] += n
+                del bare[b""]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(bare)), pa.array(bare.keys(), pa.binary()), pa.array(bare.values(), pa.int64())],
+                    ["lang", "word", "n"],
+                )
+
+        counts = defaultdict(Counter)
+        for batch in batches:
+            for part in slices(batch, "text") if batch.num_rows else ():
+                for name, said in zip(part.column("lang").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    counts[name].update(said.encode().split())
+                if sum(map(len, counts.values())) > _MOST_WORDS:
+                    yield from emit(counts)
+                    counts.clear()
+        yield from emit(counts)
+
+    rows = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
+    counted = rows.mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     found = counted.withColumn("place", place).where(F.col("place") <= per_language).select("word").distinct().collect()
-    return {word: i for i, word in enumerate(sorted(row.word.encode() for row in found), 1)}
+    return {word: i for i, word in enumerate(sorted(bytes(row.word) for row in found), 1)}
 
 
 def references(docs: DataFrame, per_language: int = 30, text: str = "text", lang: str = "lang") -> References:
