@@ -81,6 +81,14 @@ def cell_bounds_columns(cell_size_mdeg: int) -> list[Column]:
     ]
 
 
+def great_circle_km_sql(lat: str, lon: str, other_lat: str, other_lon: str) -> str:
+    """SQL for the distance of two positions on a sphere with the Earth's mean radius (haversine)."""
+    return (
+        f"2 * 6371.0088D * asin(least(1D, sqrt(pow(sin(radians({other_lat} - {lat}) / 2), 2)"
+        f" + cos(radians({lat})) * cos(radians({other_lat})) * pow(sin(radians({other_lon} - {lon}) / 2), 2))))"
+    )
+
+
 def on_the_map(df: DataFrame, cell_size_mdeg: int) -> DataFrame:
     """Rows in cells that lie on the globe and are not the (0, 0) placeholder."""
     size = cell_size_degrees(cell_size_mdeg)

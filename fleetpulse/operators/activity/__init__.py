@@ -4,3 +4,4 @@ from fleetpulse.operators.activity.cycles import *
 from fleetpulse.operators.activity.movement import *
 from fleetpulse.operators.activity.peaks import *
 from fleetpulse.operators.activity.reports import *
+from fleetpulse.operators.activity.swap_rounds import *

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.grid import cell_sql
+from fleetpulse.functions.grid import cell_sql, great_circle_km_sql
 from fleetpulse.functions.money import micro_sql
 from fleetpulse.operators.prepare import RIDE_START, distinct_rides
 
@@ -29,22 +29,26 @@ ACTION_SIGHTINGS = {
 PRECEDENCE = ("ride_start", "pickup", "ride_stop", "dropoff")
 
 
-def vehicle_last_position(rides: DataFrame, actions: DataFrame, cell_size_mdeg: int = 2) -> DataFrame:
-    """Each vehicle's latest sighting with a usable position, from rides and field work.
-
-    Copies change nothing, so neither table is de-duplicated: one aggregation
-    by vehicle keeps the latest sighting of each task.
-    """
+def sightings(rides: DataFrame, actions: DataFrame) -> DataFrame:
+    """Every time and usable position at which a vehicle was seen, ``kind`` being its place in ``PRECEDENCE``."""
 
-    def sightings(table: DataFrame, kinds: dict) -> DataFrame:
+    def seen_in(table: DataFrame, kinds: dict) -> DataFrame:
         rows = ", ".join(f"{PRECEDENCE.index(kind)}, {', '.join(columns)}" for kind, columns in kinds.items())
         return table.selectExpr("vehicle_id", f"stack({len(kinds)}, {rows}) AS (kind, seen_at, latitude, longitude)")
 
-    seen = sightings(rides, RIDE_SIGHTINGS).union(sightings(actions, ACTION_SIGHTINGS))
-    usable = seen.where(
+    return seen_in(rides, RIDE_SIGHTINGS).union(seen_in(actions, ACTION_SIGHTINGS)).where(
         "vehicle_id IS NOT NULL AND seen_at IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180"
         " AND NOT (latitude = 0 AND longitude = 0)"
     )
+
+
+def vehicle_last_position(rides: DataFrame, actions: DataFrame, cell_size_mdeg: int = 2) -> DataFrame:
+    """Each vehicle's latest sighting with a usable position, from rides and field work.
+
+    Copies change nothing, so neither table is de-duplicated: one aggregation
+    by vehicle keeps the latest sighting of each task.
+    """
+    usable = sightings(rides, actions)
     latest = usable.groupBy("vehicle_id").agg(F.expr("max(struct(seen_at, kind, latitude, longitude)) AS last"))
     names = ", ".join(f"'{kind}'" for kind in PRECEDENCE)
     return latest.select("vehicle_id", "last.*").selectExpr(
@@ -57,6 +61,40 @@ def vehicle_last_position(rides: DataFrame, actions: DataFrame, cell_size_mdeg:
     )
 
 
+def unexplained_moves(rides: DataFrame, actions: DataFrame, min_km: float = 0.5) -> DataFrame:
+    """Vehicles found over ``min_km`` from where a ride or a technician had left them.
+
+    A find is a ride's start or a technician's pickup. It is judged only if the
+    vehicle's latest earlier sighting is the end of a ride or a drop-off. One
+    shuffle by vehicle serves both the merging of sightings at one instant and
+    the look back in time.
+    """
+    found, left = (f"({', '.join(str(PRECEDENCE.index(k)) for k in kinds)})" for kinds in (("ride_start", "pickup"), ("ride_stop", "dropoff")))
+    instants = (
+        sightings(rides, actions)
+        .repartition("vehicle_id")
+        .groupBy("vehicle_id", "seen_at")
+        .agg(
+            F.expr("max(struct(kind, latitude, longitude)) AS last"),
+            F.expr(f"max(struct(kind, latitude, longitude)) FILTER (WHERE kind IN {found}) AS find"),
+        )
+    )
+    by_time = Window.partitionBy("vehicle_id").orderBy("seen_at")
+    judged = instants.withColumns({"left": F.lag("last").over(by_time), "left_at": F.lag("seen_at").over(by_time)}).where(
+        f"find IS NOT NULL AND left.kind IN {left}"
+    )
+    return judged.selectExpr(
+        "vehicle_id",
+        "left_at",
+        "left.latitude AS left_latitude",
+        "left.longitude AS left_longitude",
+        "seen_at AS found_at",
+        "find.latitude AS found_latitude",
+        "find.longitude AS found_longitude",
+        f"{great_circle_km_sql('left.latitude', 'left.longitude', 'find.latitude', 'find.longitude')} AS km",
+    ).where(F.col("km") > float(min_km))
+
+
 def rider_retention(rides: DataFrame) -> DataFrame:
     """Riders of each first week who rode again in every later week, with rides and revenue.
 

@@ -3,3 +3,4 @@
 from fleetpulse.operators.technicians.better_cells import *
 from fleetpulse.operators.technicians.scores import *
 from fleetpulse.operators.technicians.shifts import *
+from fleetpulse.operators.technicians.uplift import *

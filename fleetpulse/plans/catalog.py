@@ -89,6 +89,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "adaptive_cells": grid.adaptive_cells,
     "nearest_better_cell": technicians.nearest_better_cell,
     "tariff_changes": ride_stats.tariff_changes,
+    "unexplained_moves": activity.unexplained_moves,
+    "battery_swap_plan": activity.battery_swap_plan,
+    "public_flow_export": network.public_flow_export,
+    "rebalance_uplift": technicians.rebalance_uplift,
+    "cell_day_forecast_backtest": models.cell_day_forecast_backtest,
+    "repair_risk": models.repair_risk,
 }
 
 

@@ -176,3 +176,9 @@ def nearest_better_cell(spark: SparkSession, tables_dir: str, cell_size_mdeg: in
     """For each rebalance that gained nothing, the nearest cell that earns more than its pickup cell."""
     t = FleetTables(spark, tables_dir)
     return tech.nearest_better_cell(t.rides, t.technician_actions, cell_size_mdeg, hours)
+
+
+def rebalance_uplift(spark: SparkSession, tables_dir: str, cell_size_mdeg: int = SIZE) -> DataFrame:
+    """Rides after each technician's rebalances, beside those of scooters left standing there."""
+    t = FleetTables(spark, tables_dir)
+    return tech.rebalance_uplift(t.technician_actions, t.rides, cell_size_mdeg)
