@@ -7,7 +7,8 @@ WITH seen AS (
 ),
 usable AS (
     SELECT * FROM seen
-    WHERE vehicle_id IS NOT NULL AND seen_at IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    WHERE vehicle_id IS NOT NULL AND seen_at IS NOT NULL AND isfinite(latitude) AND isfinite(longitude)
+        AND abs(latitude) <= 90 AND abs(longitude) <= 180
         AND NOT (latitude = 0 AND longitude = 0)
 ),
 latest AS (
