@@ -28,13 +28,18 @@ ACTION_TYPES = ("Battery Swap", "Rebalance", "Maintenance")
 
 
 def distinct_rides(rides: DataFrame, columns: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
-    """Each ride once, optionally filtered first and narrowed to ``columns``."""
+    """Each ride once, optionally filtered first and narrowed to ``columns``.
+
+    Copies agree in every column. If texts ride along, all columns are compared,
+    since Spark would sort all rides to keep the first text of each id.
+    """
     if where is not None:
         rides = rides.where(where)
     if columns is not None:
         cols = list(dict.fromkeys(["ride_id", *columns]))
         rides = rides.select(*cols)
-    return rides.dropDuplicates(["ride_id"])
+    texts = [name for name, kind in rides.dtypes if kind == "string"]
+    return rides.distinct() if texts != ["ride_id"] else rides.dropDuplicates(["ride_id"])
 
 
 def within_distance(max_miles: float = 100.0) -> Column:

@@ -246,6 +246,21 @@ def test_demand_forecast_matches_pandas(spark, sf0001):
     assert len(got) == len(first)
 
 
+def test_a_long_winding_chain_of_cells_is_one_zone(spark):
+    """Made up: a path of 1,260 cells that turns at the end of every column, and one cell apart from it."""
+    path, lon = [], 0
+    for turn in range(60):
+        column = [(lat, lon) for lat in range(20)]
+        path += column if turn % 2 == 0 else column[::-1]
+        end = path[-1][0]
+        path += [(end, lon + 1)]
+        lon += 2
+    rows = spark.createDataFrame([*path, (40, 40)], "lat_idx bigint, lon_idx bigint").repartition(8)
+    labels = {(r.lat_idx, r.lon_idx): tuple(r.label) for r in network.connected_zones(rows).collect()}
+    assert len({labels[cell] for cell in path}) == 1
+    assert labels[(40, 40)] != labels[path[0]]
+
+
 def test_charge_model_beats_the_mean_on_held_out_rides(spark, sf001):
     got = {r["split"]: r for r in models.charge_model(spark, sf001).collect()}
     test = got["test"]
@@ -281,6 +296,7 @@ def test_hotspots_find_separated_blobs(spark):
     found = sorted(zip(got.centre_lat.round(2), got.centre_lon.round(2)))
     assert found == sorted((round(a, 2), round(b, 2)) for a, b in centres)
     assert sorted(got.rides) == [200, 200, 200]
+    assert got.converged.all()
 
 
 def test_technician_move_outcomes_add_up_followups(spark, sf001):
