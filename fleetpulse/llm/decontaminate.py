@@ -54,7 +54,8 @@ class FMIndex:
         self.before = sequence[order - 1]
         # Positions are kept at each start of a stretch, so walking back never meets a separator.
         sampled = np.r_[True, gaps[:-1]] | (np.arange(n) % SAMPLE_EVERY == 0)
-        self.position = np.where(sampled[order], order, -1)
+        self.sampled_rows = np.flatnonzero(sampled[order])
+        self.sampled_positions = order[self.sampled_rows]
         self.levels = []
         column = self.before
         for bit in reversed(range(largest.bit_length())):
@@ -71,6 +72,11 @@ class FMIndex:
             start = np.where(one, zeros + ones[start], start - ones[start])
         return row - start
 
+    def position(self, row: np.ndarray) -> np.ndarray:
+        """Positions of the suffixes in these rows, -1 where none was kept."""
+        at = np.minimum(np.searchsorted(self.sampled_rows, row), len(self.sampled_rows) - 1)
+        return np.where(self.sampled_rows[at] == row, self.sampled_positions[at], -1)
+
     def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Occurrences of equally long phrases (one for each row): phrase numbers and positions."""
         last = phrases[:, -1]
@@ -83,30 +89,38 @@ class FMIndex:
         alive, low, high = (part[high > low] for part in (alive, low, high))
         sizes = high - low
         row = np.repeat(low - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        found, steps = self.position[row], np.zeros(len(row), np.int64)
+        found, steps = self.position(row), np.zeros(len(row), np.int64)
         while len(away := np.flatnonzero(found < 0)):
             symbol = self.before[row[away]]
             row[away] = self.first[symbol] + self.rank(symbol, row[away])
             steps[away] += 1
-            found[away] = self.position[row[away]]
+            found[away] = self.position(row[away])
         return np.repeat(alive, sizes), found + steps
 
 
 class Phrases:
-    """The distinct windows of benchmark items, as numbers of their vocabulary."""
+    """The distinct windows of benchmark items, as numbers of their vocabulary.
+
+    Each length has one array of phrases and, for phrase ``p``, its items at
+    ``owners[bounds[p]:bounds[p + 1]]``: some 50 bytes for each benchmark word.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], size: int = PHRASE_WORDS):
         self.vocabulary: dict[bytes, int] = {}
-        owners: dict[tuple, set] = {}
-        for item, text in items:
-            numbers = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)]
-            for at in range(max(1, len(numbers) - size + 1) if numbers else 0):
-                owners.setdefault(tuple(numbers[at : at + size]), set()).add(item)
-        by_length: dict[int, list[tuple]] = {}
-        for phrase in owners:
-            by_length.setdefault(len(phrase), []).append(phrase)
+        self.names = [name for name, _ in items]
+        by_length: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for item, (_, text) in enumerate(items):
+            numbers = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)], np.int32)
+            if width := min(size, len(numbers)):
+                by_length.setdefault(width, []).append((item, np.lib.stride_tricks.sliding_window_view(numbers, width)))
         self.shortest = min(by_length, default=0)
-        self.groups = [(np.array(found), [owners[p] for p in found]) for found in by_length.values()]
+        self.groups = []
+        for found in by_length.values():
+            item = np.repeat([i for i, _ in found], [len(windows) for _, windows in found])
+            phrases, which = np.unique(np.concatenate([windows for _, windows in found]), axis=0, return_inverse=True)
+            pairs = np.unique(which.ravel() * len(items) + item)
+            bounds = np.searchsorted(pairs, np.arange(len(phrases) + 1) * len(items))
+            self.groups.append((phrases, bounds, (pairs % len(items)).astype(np.int32)))
 
     def occurrences(self, documents: list[list[bytes]]) -> dict[int, tuple[np.ndarray, set]]:
         """For each document with an occurrence: which of its words are hit, and the items found."""
@@ -127,7 +141,7 @@ class Phrases:
         at = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
         index = FMIndex(flat[at], len(self.vocabulary))
         hits: dict[int, tuple[np.ndarray, set]] = {}
-        for phrases, owners in self.groups:
+        for phrases, bounds, owners in self.groups:
             which, place = index.search(phrases)
             place = at[place]
             rows = np.searchsorted(ends, place, side="right")
@@ -136,7 +150,7 @@ class Phrases:
                 hit, items = hits.setdefault(row, (np.zeros(size, bool), set()))
                 start -= int(ends[row]) - 1 - size
                 hit[start : start + phrases.shape[1]] = True
-                items |= owners[phrase]
+                items.update(self.names[i] for i in owners[bounds[phrase] : bounds[phrase + 1]])
         return hits
 
 
@@ -152,7 +166,7 @@ def removal_spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    block_bytes: int = 32 << 20,
+    block_bytes: int = 8 << 20,
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 import xxhash
 
-from fleetpulse.llm.decontaminate import find_leaks, without_spans
+from fleetpulse.llm.decontaminate import Phrases, find_leaks, without_spans
 from fleetpulse.llm.repeats import remove_repeats
 from fleetpulse.llm.simhash import add_fingerprints, components, fingerprint, group_near_duplicates, links
 from fleetpulse.llm.string_sort import sort_strings
@@ -182,3 +182,12 @@ def test_string_sort_equals_sorting():
             (g, a), (h, b) = found[i - 1], found[i]
             same = next((k for k in range(width) if a[k] != b[k]), width)
             assert shared[i] == (same if g == h else -1)
+
+
+def test_benchmark_phrases_take_few_bytes_a_word():
+    rng = random.Random(3)
+    texts = [(str(i), " ".join(f"w{rng.randrange(5000)}" for _ in range(200))) for i in range(500)]
+    known = Phrases(texts)
+    held = sum(part.nbytes for group in known.groups for part in group)
+    assert held <= 60 * 200 * 500
+    assert len(known.vocabulary) <= 5000
