@@ -19,7 +19,8 @@ def row_order_batches(table: DataFrame, batches: int) -> Iterator[DataFrame]:
     """Split a stored Parquet table into ``batches`` consecutive parts of near-equal row counts.
 
     Rows are taken by file name and by their place in the file; one row for
-    each file is gathered to number them.
+    each file is gathered to number them. A part reads only the files that hold
+    its rows.
     """
     places = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
     placed = table.select("*", *places)
@@ -27,9 +28,11 @@ def row_order_batches(table: DataFrame, batches: int) -> Iterator[DataFrame]:
     starts = list(accumulate((n for _, n in sizes), initial=0))
     firsts = [(file, start) for (file, _), start in zip(sizes, starts)]
     numbered = placed.join(F.broadcast(table.sparkSession.createDataFrame(firsts, "_file string, _first long")), "_file")
-    part = f"(_first + _row) * {int(batches)} div {max(starts[-1], 1)}"
-    for b in range(int(batches)):
-        yield numbered.where(f"{part} = {b}").select(table.columns)
+    batches, rows = int(batches), max(starts[-1], 1)
+    part = f"(_first + _row) * {batches} div {rows}"
+    for b in range(batches):
+        held = [f for (f, n), start in zip(sizes, starts) if start * batches // rows <= b <= (start + n - 1) * batches // rows]
+        yield numbered.where(F.col("_file").isin(held)).where(f"{part} = {b}").select(table.columns)
 
 
 def upsert_rides(spark: SparkSession, tables_dir: str, batches: int = 4, output_dir: str | None = None) -> DataFrame:
