@@ -1,6 +1,8 @@
 """CSV exports, curated writes and incremental merges round-trip exactly."""
 
+import datetime
 import os
+import random
 import tempfile
 
 import pytest
@@ -10,8 +12,10 @@ from fleetpulse.plans import merges, quality
 from fleetpulse.operators.quality import standard_action_type
 from fleetpulse.plans.catalog import JOBS
 from fleetpulse.sources import FleetTables, scan_data_dictionary, scan_rides, scan_technician_actions, storage
+from fleetpulse.sources.schemas import RIDES
 from fleetpulse.streaming import merge
 from tests.frames import assert_same_rows
+from tests.test_vehicle_and_crew_time import random_rides, table
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -102,6 +106,37 @@ def test_action_merge_replaces_open_snapshots_in_any_order(spark, odd):
     assert open_rows.join(completed_ids, "technician_action_id").count() == 0
 
 
+def test_appending_by_date_computes_the_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(90, numPartitions=3).selectExpr("id", "date_add(date'2024-03-01', int(id % 5)) AS day")
+    storage.append(rows.mapInPandas(counted, rows.schema), f"{tmp_path}/days", ["day"])
+    assert_same_rows(storage.read(spark, f"{tmp_path}/days", rows.schema), rows.toPandas())
+    assert computed.value == 90
+
+
+def test_a_ride_merge_shuffles_whole_rides_once_to_find_copies(spark, monkeypatch, tmp_path):
+    table(spark, RIDES, random_rides(random.Random(16), 100)).write.parquet(f"{tmp_path}/landed")
+    rides, seen = storage.read(spark, f"{tmp_path}/landed", RIDES), []
+    monkeypatch.setattr(merge, "append_absent", lambda batch, *args, **kwargs: seen.append(batch))
+    merge.merge_rides(rides, f"{tmp_path}/curated", f"{tmp_path}/quarantine")
+    assert "Exchange" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merging_whole_rows_compares_nulls_and_nan_as_equal(spark, tmp_path):
+    schema, day = "id string, x double, day date", datetime.date(2024, 3, 1)
+    batch = spark.createDataFrame([("a", None, day), ("a", float("nan"), day), ("b", 1.0, day), ("b", 1.0, day)], schema)
+    more = batch.unionByName(spark.createDataFrame([(None, 1.0, day), (None, 1.0, day)], schema))
+    for part in (batch, more, more):
+        merge.append_absent(part, f"{tmp_path}/rows", batch.schema, "day")
+    assert_same_rows(storage.read(spark, f"{tmp_path}/rows", batch.schema), more.distinct().toPandas())
+
+
 def test_every_job_is_registered_with_its_own_name():
     assert all(job.__name__ == name for name, job in JOBS.items())
     assert len(JOBS) >= 60
