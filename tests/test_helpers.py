@@ -99,3 +99,12 @@ def test_action_fold_prefers_latest_completed_row(spark, seed):
         if row[0] not in expected or key(row) > key(expected[row[0]]):
             expected[row[0]] = row
     assert got == {k: tuple(v) for k, v in expected.items()}
+
+
+def test_action_fold_carries_each_field_once(spark):
+    from fleetpulse.operators.quality import fold_actions
+    from fleetpulse.sources.schemas import TECHNICIAN_ACTIONS
+
+    folded = fold_actions(spark.createDataFrame([], TECHNICIAN_ACTIONS).repartition(2))
+    grouping = next(line for line in folded._jdf.queryExecution().optimizedPlan().toString().splitlines() if "max(" in line)
+    assert grouping.count("vehicle_id, vehicle_id#") == 1
