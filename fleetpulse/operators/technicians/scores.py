@@ -220,7 +220,11 @@ def rebalance_flows(rides: DataFrame, actions: DataFrame, cell_size_mdeg: int =
 
 def technician_day_actions(actions: DataFrame) -> DataFrame:
     """Distinct completed actions per type as written, technician and completion date."""
-    done = distinct_actions(actions, completed())
+    return count_technician_days(distinct_actions(actions, completed()))
+
+
+def count_technician_days(done: DataFrame) -> DataFrame:
+    """Rows per type as written, technician and completion date, of completed actions without repeats."""
     return done.groupBy(ACTION_TYPE, "technician_id", F.to_date(ACTION_COMPLETED).alias("date")).agg(
         F.count(F.lit(1)).alias("n")
     )
